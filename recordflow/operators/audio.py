@@ -169,14 +169,19 @@ def analyze(recordings: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES,
             report_rate: int = ANALYSIS_RATE) -> tuple[DataFrame, DataFrame]:
     """``(metrics, rejects)``. Validation runs first on the byte length,
     so rejected files are never decoded; the decoder carries the few
-    submitter columns along, so no join touches the bytes. Every input row
-    lands in exactly one of the two outputs."""
+    submitter columns along, so no join touches the bytes. The decoded
+    statistics (a few numbers per file) are stored once in the checkpoint
+    folder, so both outputs read them without decoding twice. Every input
+    row lands in exactly one of the two outputs."""
+    from recordflow.sources.scratch import materialize
     checked = recordings.select("*", reject_reason(max_bytes).alias("reject_reason"))
     accepted = checked.where(F.col("reject_reason").isNull()).select(
         "submission_key", "name", "phone", "original_filename", "submitted_at",
         F.length("content").cast("long").alias("size"), "content")
-    stats = decode_stats(accepted, keep=["submission_key", "name", "phone", "original_filename",
-                                         "submitted_at", "size"], resample_to=None)
+    stats = materialize(
+        decode_stats(accepted, keep=["submission_key", "name", "phone", "original_filename",
+                                     "submitted_at", "size"], resample_to=None),
+        "decoded")
     metrics = add_metrics(stats, report_rate)
     _, stored = stored_file_name(F.col("submission_key"), F.col("original_filename"))
     metrics = metrics.withColumn("filename", stored)

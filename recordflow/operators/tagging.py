@@ -36,6 +36,11 @@ _RESPONSE_SCHEMA = T.StructType([
 ])
 
 
+# Fields of a tag record as the importer receives them.
+TAG_RECORD_SCHEMA = T.StructType([T.StructField(c, T.StringType())
+                                  for c in ("person_id", "name", "skills", "skill_category")])
+
+
 def select_taggable(persons: DataFrame) -> DataFrame:
     """Persons whose stored skills text is neither null nor empty."""
     return (persons.where(F.col("skills").isNotNull() & (F.col("skills") != ""))
@@ -74,6 +79,14 @@ def extract_label(replies: DataFrame) -> DataFrame:
         F.coalesce(label.isin(*CATEGORIES), F.lit(False)).alias("label_valid"))
 
 
+def extract_label_with_time(replies: DataFrame) -> DataFrame:
+    """:func:`extract_label` plus ``received_at``, for ordering replies."""
+    label = response_label(F.col("response"))
+    return replies.select(
+        "reply_id", "person_id", "received_at", label.alias("label"),
+        F.coalesce(label.isin(*CATEGORIES), F.lit(False)).alias("label_valid"))
+
+
 # -- the model call -------------------------------------------------------
 
 # Keywords of the offline classifier, per category, checked in category order.
