@@ -21,7 +21,28 @@ def scan_audio_files(manifest: DataFrame, files_dir: str, path_column: str = "pa
     found = (spark.read.format("binaryFile").load(files_dir)
              .select(_plain_path(F.col("path")).alias("__p"), "content",
                      F.col("length").alias("size")))
+    # Spark's file listing skips zero-byte files; they are added back from
+    # the file-system listing (metadata only) as empty content.
+    empty = spark.createDataFrame([(p, bytearray(), 0) for p in _zero_byte_files(spark, files_dir)],
+                                  "__p string, content binary, size long")
+    found = found.unionByName(empty.select(_plain_path(F.col("__p")).alias("__p"),
+                                           "content", "size"))
     keyed = manifest.withColumn("__p", _plain_path(F.col(path_column)))
     return (keyed.join(found, "__p", "left")
             .select("submission_key", "name", "phone", "original_filename", "content",
                     F.col("size").cast("long"), "submitted_at"))
+
+
+def _zero_byte_files(spark, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    files = fs.listFiles(path, False)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0:
+            out.append(status.getPath().toString())
+    return out

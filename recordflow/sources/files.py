@@ -17,9 +17,11 @@ from pyspark.sql import types as T
 log = logging.getLogger(__name__)
 
 # CSV dialect: comma-separated, fields with commas, quotes or line breaks
-# quoted, inner quotes doubled, null and empty text both an empty field.
+# quoted, inner quotes doubled, null and empty text both an empty field, and
+# edge spaces kept (Spark's writer trims them unless told not to).
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
-               "nullValue": "", "emptyValue": ""}
+               "nullValue": "", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CORRUPT_COLUMN = "_corrupt_record"
 
 
