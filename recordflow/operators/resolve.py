@@ -150,12 +150,12 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
 
 
 def resolve_entities(nodes: DataFrame, cap: int | None = None,
-                     max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                     max_rounds: int = MAX_ROUNDS, stats: dict | None = None) -> DataFrame:
     """Cluster label of every node: ``ord, row_id, source, root`` where
     ``root`` is the ord of the cluster's earliest node. Nodes without a
     shared key are clusters alone."""
     edges = match_edges(nodes, cap).select(F.col("ord").alias("src"), F.col("first_ord").alias("dst"))
-    labels = connected_components(edges, max_rounds)
+    labels = connected_components(edges, max_rounds, stats)
     return (nodes.select("ord", "row_id", "source")
             .join(labels.withColumnRenamed("node", "ord"), "ord", "left")
             .withColumn("root", F.coalesce("root", "ord")))

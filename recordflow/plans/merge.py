@@ -46,6 +46,8 @@ class MergeJob:
         self.labels = labels
         self.collapse_keyless = collapse_keyless
         self.max_rounds = max_rounds
+        # Run figures, such as the connected-component rounds used.
+        self.stats: dict = {}
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, **options) -> MergeJob:
@@ -120,7 +122,7 @@ class MergeJob:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return R.resolve_entities(self.nodes, max_rounds=self.max_rounds)
+        return R.resolve_entities(self.nodes, max_rounds=self.max_rounds, stats=self.stats)
 
     @cached_property
     def clusters(self) -> DataFrame:
