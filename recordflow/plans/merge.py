@@ -27,6 +27,7 @@ from recordflow.operators import conform as K
 from recordflow.operators import master as M
 from recordflow.operators import resolve as R
 from recordflow.session import scratch_path
+from recordflow.sources.scratch import materialize
 from recordflow.sources.tables import PeopleExports
 
 STORED_APPLICANT_COLUMNS = ["row_id", "person_id", "raw_name", "email", "phone", "city",
@@ -118,7 +119,11 @@ class MergeJob:
     # -- stage 2 and 3: link and cluster ---------------------------------
     @cached_property
     def nodes(self) -> DataFrame:
-        return R.stack_sources(self.applicants, self.workers, self.contacts, self.labels)
+        """The stacked surviving rows, stored once: linking, clustering,
+        master records and attaching ids all read this table, so the
+        de-duplication aggregate is not recomputed in each branch."""
+        return materialize(
+            R.stack_sources(self.applicants, self.workers, self.contacts, self.labels), "nodes")
 
     @cached_property
     def resolved(self) -> DataFrame:
