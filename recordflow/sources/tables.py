@@ -1,4 +1,14 @@
-"""Readers for the raw Parquet exports the jobs start from."""
+"""Readers for the raw Parquet exports the jobs start from.
+
+A scan gets one task per file split. A small export stored as one file with
+one row group is read by a single task, and every per-row step after it
+(regular-expression cleaning, audio decoding) would then run on one core
+while the others idle. :func:`read_table` therefore spreads a scan that has
+fewer splits than the session's default parallelism over that many
+partitions, hashing on the table's unique key so a retried task gets the
+same rows. A large table already has more splits than cores and is read
+as it is, with no extra shuffle.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +18,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 PEOPLE_TABLES = ("applicant_rows", "worker_rows", "contact_rows")
 
+# The unique, never-null column of each raw table, used to spread small scans.
+TABLE_KEYS = {
+    "applicant_rows": "row_pos",
+    "worker_rows": "row_pos",
+    "contact_rows": "row_pos",
+    "tag_records": "rec_pos",
+    "model_replies": "reply_id",
+    "recordings": "submission_key",
+}
+
+
+def spread(df: DataFrame, key: str, parallelism: int | None = None) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` over ``parallelism`` partitions
+    (default: the session's default parallelism) when its scan has fewer
+    partitions than that; otherwise ``df`` unchanged."""
+    spark = df.sparkSession
+    target = parallelism or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<base_dir>/<name>.parquet``, spread over the session's cores
+    when the scan alone would not use them (see the module notes)."""
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    key = TABLE_KEYS.get(name)
+    return spread(df, key) if key else df
 
 
 @dataclass(frozen=True)
