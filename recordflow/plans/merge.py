@@ -49,6 +49,7 @@ class MergeJob:
         self.max_rounds = max_rounds
         # Run figures, such as the connected-component rounds used.
         self.stats: dict = {}
+        self._capped: dict[int, DataFrame] = {}
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, **options) -> MergeJob:
@@ -133,6 +134,21 @@ class MergeJob:
     def clusters(self) -> DataFrame:
         return R.number_persons(self.resolved)
 
+    def capped_resolution(self, cap: int) -> DataFrame:
+        """Clusters as :attr:`resolved`, but keys carried by more than
+        ``cap`` nodes make no links (built once per cap)."""
+        if cap not in self._capped:
+            self._capped[cap] = R.resolve_entities(self.nodes, cap=cap, max_rounds=self.max_rounds)
+        return self._capped[cap]
+
+    def capped_persons(self, cap: int) -> DataFrame:
+        """The persons table built from :meth:`capped_resolution`."""
+        resolved = self.capped_resolution(cap)
+        members = self.nodes.join(resolved.select("ord", "root"), "ord")
+        per_cluster = M.master_records(members, group="root")
+        numbered = R.number_persons(resolved).select("root", "person_id")
+        return M.persons_table(per_cluster.join(numbered, "root").drop("root"))
+
     @cached_property
     def assigned(self) -> DataFrame:
         """Every node with ``root, cluster, person_id``."""

@@ -227,7 +227,7 @@ def resolve_entities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resolve_entities_capped(spark: SparkSession, base_dir: str, cap: int = KEY_CAP) -> DataFrame:
     job = _job(spark, base_dir)
-    resolved = R.resolve_entities(job.nodes, cap=cap, max_rounds=job.max_rounds)
+    resolved = job.capped_resolution(cap)
     firsts = resolved.where(F.col("root") == F.col("ord")).select(
         "root", F.col("row_id").alias("cluster"))
     return (resolved.join(firsts, "root")
@@ -275,6 +275,33 @@ def merge_people(spark: SparkSession, base_dir: str) -> DataFrame:
     return _job(spark, base_dir).persons
 
 
+def merge_people_capped(spark: SparkSession, base_dir: str, cap: int = KEY_CAP) -> DataFrame:
+    """Persons built as :func:`merge_people` builds them, from the capped
+    clustering of :func:`resolve_entities_capped`: a placeholder phone or a
+    shared portal address on more than ``cap`` rows links nobody, so it
+    cannot fuse unrelated people into one giant master record."""
+    return _job(spark, base_dir).capped_persons(cap)
+
+
+def person_phones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct clean phone of each person, with the number of the
+    person's surviving rows that carry it and whether it is the phone of the
+    master record. The master record keeps only one phone; this table lets
+    recordings and contacts be matched on any known number.
+
+    One partial aggregation per (person, phone): a placeholder phone on a
+    third of all rows is combined within each task before the shuffle."""
+    job = _job(spark, base_dir)
+    carried = (job.nodes.where(F.col("phone").isNotNull()).select("ord", "phone")
+               .join(job.assigned.select("ord", "person_id"), "ord")
+               .groupBy("person_id", "phone")
+               .agg(F.count(F.lit(1)).alias("n_rows")))
+    master = job.persons.select("person_id", F.col("phone").alias("master_phone"))
+    return (carried.join(master, "person_id")
+            .select("person_id", "phone", F.col("n_rows").cast("long"),
+                    F.col("phone").eqNullSafe(F.col("master_phone")).alias("is_master")))
+
+
 def merge_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return _job(spark, base_dir).summary()
 
