@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import (
+    WHITESPACE_CLASS,
     blank_to_null,
     collapse_spaces,
     plain_number_pattern,
@@ -105,10 +106,17 @@ def clean_name(c: Column) -> Column:
 
 def clean_skills(c: Column, sep: str = ",") -> Column:
     """Split on ``sep``, strip and lower-case each piece, drop empties, remove
-    repeats and sort by code point. Null or blank gives an empty list."""
-    pieces = F.split(F.coalesce(c, F.lit("")), re.escape(sep), -1)
-    cleaned = F.filter(F.transform(pieces, lambda p: F.lower(strip(p))), lambda p: p != "")
-    return F.array_sort(F.array_distinct(cleaned))
+    repeats and sort by code point. Null or blank gives an empty list.
+
+    Stripping every piece equals stripping the whole text once and splitting
+    on the separator together with the whitespace around it; lower-casing
+    the whole text equals lower-casing each piece. Written that way the
+    expression needs no per-element lambda, so it compiles to native code.
+    ``sep`` must not be whitespace."""
+    text = F.lower(strip(F.coalesce(c, F.lit(""))))
+    around = rf"(?U)[{WHITESPACE_CLASS}]*{re.escape(sep)}[{WHITESPACE_CLASS}]*"
+    pieces = F.split(text, around, -1)
+    return F.sort_array(F.array_distinct(F.array_remove(pieces, "")))
 
 
 def clean_dates(c: Column, layouts=None) -> Column:

@@ -45,6 +45,28 @@ def test_clean_skills(spark):
     assert got == [["a", "b"], [], [], []]
 
 
+# Unicode whitespace plus U+001C..U+001F, as the cleaners strip them.
+STRIPPED = " \t\n\u00a0\u2003\u3000\x1c\x1f"
+
+
+def skills_by_piece(text):
+    """The rule stated piece by piece, in plain Python."""
+    if text is None:
+        return []
+    pieces = (p.strip(STRIPPED).lower() for p in text.split(","))
+    return sorted({p for p in pieces if p})
+
+
+def test_clean_skills_equals_piecewise_rule(spark):
+    import random
+    rng = random.Random(11)
+    alphabet = ["a", "B", "É", "ж", "Σ", "c++", "-", ".", ","] + list(STRIPPED)
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(12)))
+              for _ in range(400)] + [None, ",,,", " \u00a0,\x1c "]
+    got = run(spark, C.clean_skills, values)
+    assert got == [skills_by_piece(v) for v in values]
+
+
 def test_clean_dates(spark):
     got = run(spark, C.clean_dates, ["5-3-2021", "2021-3-5", "03/05/2021", "5 mar 2021",
                                      "5  March 2021", "13/05/2021", "31-02-2021", "5-3-21",
