@@ -71,10 +71,12 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType,
     """Rows of a file holding one JSON array of objects, each with its
     zero-based array position in ``position``.
 
-    The file is one JSON value, so it is parsed whole by one task; the rows
-    are spread out again right after parsing. Use JSON lines for inputs that
-    are too large for one task."""
-    text = spark.read.option("wholetext", "true").text(path)
-    items = F.from_json(F.col("value"), T.ArrayType(schema))
-    return (text.select(F.posexplode(items).alias(position, "item"))
-            .select(F.col(position).cast("long"), "item.*"))
+    The multi-line JSON reader parses the file with a streaming parser and
+    yields one row per array element, in array order, so the array is never
+    held as one value. A JSON file cannot be split, so one task reads it;
+    its rows are numbered in read order (the file's partition holds them
+    all, so the generated id is the position). Use JSON lines for inputs
+    that are too large for one task."""
+    rows = (spark.read.schema(schema).option("multiLine", "true")
+            .option("mode", "PERMISSIVE").json(path))
+    return rows.select(F.monotonically_increasing_id().alias(position), *schema.fieldNames())

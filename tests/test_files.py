@@ -28,3 +28,21 @@ def test_json_array_keeps_order(spark):
     assert [r["pos"] for r in got] == list(range(5))
     assert [r["person_id"] for r in got] == [f"P{i}" for i in range(5)]
     assert got[0]["name"] == "é\"q\"" and got[0]["skills"] is None
+
+
+def test_json_array_many_lines_odd_values(spark):
+    # Made-up tag items with awkward text.
+    odd = ["  edge spaces  ", "", "back\\slash", "tab\tand\nnewline", "emoji 🎙", " sep",
+           'quote "x"', "नाम"]
+    items = [{"person_id": f"P{i:04d}", "name": odd[i % len(odd)],
+              "skills": None if i % 3 == 0 else "a, b", "skill_category": odd[(i + 1) % len(odd)]}
+             for i in range(700)]
+    path = scratch_path(spark, "test_json_lines")
+    text = json.dumps(items, indent=2, ensure_ascii=bool(len(items) % 2))
+    spark.createDataFrame([(text,)], "value string").write.text(path)
+    schema = T.StructType([T.StructField(c, T.StringType())
+                           for c in ("person_id", "name", "skills", "skill_category")])
+    got = files.read_json_array(spark, path, schema).orderBy("pos").collect()
+    assert [r["pos"] for r in got] == list(range(700))
+    assert [(r["person_id"], r["name"], r["skills"], r["skill_category"]) for r in got] == [
+        (d["person_id"], d["name"], d["skills"], d["skill_category"]) for d in items]
