@@ -13,7 +13,9 @@ Scale notes:
   Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
   which needs O(log^2 n) rounds even on long chains. Each round is written
   to the shared checkpoint folder, so lineage stays short and a lost
-  executor costs at most one round.
+  executor costs at most one round. A round shuffles the edges four times:
+  the large-star minimum (pre-aggregated), its join, one hash partitioning
+  on ``src`` that the small-star window reuses, and the final distinct.
 - A hot key (a placeholder phone on a third of all rows) becomes one node of
   huge degree. Its neighbours reach it through shuffle joins that adaptive
   execution splits into several tasks (``spark.sql.adaptive.skewJoin``);
@@ -22,7 +24,7 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.conform import DEFAULT_LABELS, SourceLabels
@@ -97,20 +99,38 @@ def match_edges(nodes: DataFrame, cap: int | None = None) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour v > u of each node u to the smallest node of
+    u's neighbourhood. The output is hash-partitioned on ``src`` and
+    de-duplicated within those partitions, so the small-star step that
+    follows groups and joins on ``src`` without shuffling again.
+
+    The hub of a hot key has a huge neighbourhood: its minimum is a partial
+    aggregation, and its side of the join is a skewed shuffle partition that
+    adaptive execution splits."""
     both = (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
             .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))))
     low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return (both.where(F.col("v") > F.col("u")).join(low, "u")
-            .select(F.col("v").alias("src"), F.col("m").alias("dst"))
-            .distinct())
+    linked = (both.where(F.col("v") > F.col("u")).join(low, "u")
+              .select(F.col("v").alias("src"), F.col("m").alias("dst")))
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return linked.repartition(n, "src").dropDuplicates(["src", "dst"])
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = (edges.join(low, "src")
-              .where(F.col("dst") != F.col("m"))
-              .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
-    return linked.unionByName(low.select("src", F.col("m").alias("dst"))).distinct()
+    """Point each node's larger neighbours, and the node itself, at the
+    smallest of them.
+
+    ``edges`` arrive hash-partitioned on ``src`` from :func:`_large_star`,
+    so the per-node minimum is a window over ``src`` that needs only a
+    local sort: the edges are read once, with no join and no shuffle
+    before the final de-duplication. A node's out-edges are few, since
+    every edge points from a larger to a smaller node."""
+    with_low = edges.select("src", "dst", F.min("dst").over(Window.partitionBy("src")).alias("m"))
+    pairs = with_low.select(F.explode(F.array(
+        F.struct(F.col("dst").alias("src"), F.col("m").alias("dst")),
+        F.struct(F.col("src").alias("src"), F.col("m").alias("dst")))).alias("e"))
+    return (pairs.select("e.src", "e.dst").where(F.col("src") != F.col("dst"))
+            .distinct())
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -126,8 +146,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
                          stats: dict | None = None) -> DataFrame:
-    """Label every node that appears in ``edges`` (columns ``src``, ``dst``;
-    undirected) with the smallest node of its component: ``node, root``.
+    """Label every node of an edge between two different nodes in ``edges``
+    (columns ``src``, ``dst``; undirected) with the smallest node of its
+    component: ``node, root``. Self-loops are ignored.
 
     Large-star and small-star steps alternate until the edges form a star
     forest, each star pointing at its component's smallest node. Raises when
