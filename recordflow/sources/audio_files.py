@@ -7,16 +7,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# A manifest up to this many bytes of text is broadcast to the tasks that
+# read the files, so file bytes never cross the network; a larger one is
+# joined by shuffle.
+MANIFEST_BROADCAST_BYTES = 64 * 1024 * 1024
+# Bytes counted per manifest row on top of its text, for row overhead.
+ROW_OVERHEAD_BYTES = 64
+
+
 def _plain_path(c: Column) -> Column:
     return F.regexp_replace(c, "^file:", "")
 
 
+def manifest_bytes(manifest: DataFrame) -> int:
+    """Measured size of a manifest: its text bytes plus a per-row overhead
+    (one aggregation over the manifest, which holds no file bytes)."""
+    text = [F.coalesce(F.octet_length(F.col(c)), F.lit(0))
+            for c, kind in manifest.dtypes if kind == "string"]
+    per_row = F.lit(ROW_OVERHEAD_BYTES)
+    for t in text:
+        per_row = per_row + t
+    total = manifest.agg(F.sum(per_row).alias("b")).first()["b"]
+    return int(total or 0)
+
+
 def scan_audio_files(manifest: DataFrame, files_dir: str, path_column: str = "path") -> DataFrame:
     """Manifest rows with the bytes of their file: ``content`` (exact
     bytes, empty for a zero-byte file, null when the file is missing) and
     ``size`` (null when missing). Executors read the files under
     ``files_dir``; the manifest is joined on the path, so a missing file
-    simply finds no match."""
+    simply finds no match. A manifest under
+    :data:`MANIFEST_BROADCAST_BYTES` is broadcast to the file readers, so
+    the bytes stay where they are read."""
     spark = manifest.sparkSession
     found = (spark.read.format("binaryFile").load(files_dir)
              .select(_plain_path(F.col("path")).alias("__p"), "content",
@@ -28,9 +50,12 @@ def scan_audio_files(manifest: DataFrame, files_dir: str, path_column: str = "pa
     found = found.unionByName(empty.select(_plain_path(F.col("__p")).alias("__p"),
                                            "content", "size"))
     keyed = manifest.withColumn("__p", _plain_path(F.col(path_column)))
-    return (keyed.join(found, "__p", "left")
-            .select("submission_key", "name", "phone", "original_filename", "content",
-                    F.col("size").cast("long"), "submitted_at"))
+    if manifest_bytes(manifest) <= MANIFEST_BROADCAST_BYTES:
+        joined = found.join(F.broadcast(keyed), "__p", "right")
+    else:
+        joined = keyed.join(found, "__p", "left")
+    return joined.select("submission_key", "name", "phone", "original_filename", "content",
+                         F.col("size").cast("long"), "submitted_at")
 
 
 def _zero_byte_files(spark, folder: str) -> list[str]:

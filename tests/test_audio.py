@@ -117,3 +117,28 @@ def test_stored_names(spark):
     assert [got[k][0] for k in ["k1", "k2", "k3", "k4", "k5"]] == [
         "mp3", "webm", "webm", "webm", "wav"]
     assert len({v[1][:32] for v in got.values()}) == 5
+
+
+@pytest.mark.parametrize("broadcast_limit", [None, 0])
+def test_audio_files_join_manifest(spark, monkeypatch, tmp_path, broadcast_limit):
+    import datetime
+
+    from recordflow.sources import audio_files
+    if broadcast_limit is not None:
+        monkeypatch.setattr(audio_files, "MANIFEST_BROADCAST_BYTES", broadcast_limit)
+    folder = tmp_path / "files"
+    folder.mkdir()
+    # Made-up file bytes: a short header, an empty file and a missing one.
+    (folder / "a.bin").write_bytes(b"RIFF\x00\x01")
+    (folder / "b.bin").write_bytes(b"")
+    at = datetime.datetime(2024, 6, 1, 12, 0)
+    manifest = spark.createDataFrame(
+        [("k1", "A", "1", "a.wav", str(folder / "a.bin"), at),
+         ("k2", "B", "2", "b.wav", str(folder / "b.bin"), at),
+         ("k3", "C", "3", "c.wav", str(folder / "missing.bin"), at)],
+        "submission_key string, name string, phone string, original_filename string, "
+        "path string, submitted_at timestamp")
+    got = {r["submission_key"]: (r["content"], r["size"])
+           for r in audio_files.scan_audio_files(manifest, str(folder)).collect()}
+    assert got == {"k1": (bytearray(b"RIFF\x00\x01"), 6), "k2": (bytearray(), 0),
+                   "k3": (None, None)}
