@@ -35,13 +35,34 @@ def blank_to_null(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def title(c: Column) -> Column:
-    """Title case: a letter that starts the text or follows a non-letter is
-    upper case, every other letter lower case (``o'neil`` -> ``O'Neil``)."""
+# Marks a space inserted before a letter so that ``initcap`` capitalises
+# it; removed again afterwards. Text that already holds the marker takes the
+# slower letter-run path, so no input can be confused with an insertion.
+_TITLE_MARK = "\u0000"
+# A character that is neither a letter nor a space, followed by a letter.
+_BEFORE_LETTER = r"([^\p{L} ])(?=\p{L})"
+
+
+def _title_by_runs(c: Column) -> Column:
     pieces = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 1)
     return F.when(c.isNotNull(), F.array_join(F.transform(pieces, F.initcap), ""))
 
 
+def title(c: Column) -> Column:
+    """Title case: a letter that starts the text or follows a non-letter is
+    upper case, every other letter lower case (``o'neil`` -> ``O'Neil``).
+
+    ``initcap`` lower-cases the text and capitalises the first character
+    and every character after a space. A marked space is inserted after
+    each other non-letter that precedes a letter, ``initcap`` runs once,
+    and the marked spaces are removed: native string functions only, with
+    no per-piece lambda. The result equals title-casing each letter run on
+    its own."""
+    marked = F.regexp_replace(c, _BEFORE_LETTER, "$1" + _TITLE_MARK + " ")
+    fast = F.replace(F.initcap(marked), F.lit(_TITLE_MARK + " "), F.lit(""))
+    return F.when(c.contains(_TITLE_MARK), _title_by_runs(c)).otherwise(fast)
+
+
 def round_n(x: Column, n: int) -> Column:
     """Round a double to ``n`` places the way Python's ``round`` does: to the
     decimal nearest the exact binary value, ties to even.

@@ -104,3 +104,19 @@ def test_idempotent(spark, fn):
     once = run(spark, fn, values)
     twice = run(spark, fn, once)
     assert once == twice
+
+
+def test_title_equals_title_casing_each_letter_run(spark):
+    import random
+
+    from recordflow.functions import text as TX
+    rng = random.Random(5)
+    # Letters with special case mappings, marks, astral letters and controls.
+    alphabet = list("aBcZ '-.3\t") + ["Σ", "ς", "İ", "ı", "ß", "ǅ", "Ǆ", "ﬁ", "É", "ж", "ʼ",
+                                       "𝔄", "😀", "न", "ि", "\u0000", "ŉ", "ΐ"]
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(10)))
+              for _ in range(3000)] + ["o'neil d'souza", "a.k. rao", "McKAY 3rd", None, ""]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select(TX.title(F.col("v")).alias("a"),
+                     TX._title_by_runs(F.col("v")).alias("b")).collect()
+    assert [r["a"] for r in rows] == [r["b"] for r in rows]
