@@ -116,6 +116,8 @@ def offline_model(request_json: str) -> str:
 
 
 def _call_partitions(model: Callable[[str], str], interval: float):
+    """Call ``model`` on each request of a task's batches, spacing calls by
+    ``interval`` seconds."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         next_at = time.monotonic()
         for batch in batches:
@@ -135,21 +137,45 @@ def _call_partitions(model: Callable[[str], str], interval: float):
     return run
 
 
-def classify_skills(requests: DataFrame, model: Callable[[str], str] = offline_model,
-                    calls_per_second: float | None = None,
-                    partitions: int | None = None) -> DataFrame:
-    """Send every request to ``model`` and keep the raw response and any
-    error: ``person_id, request, response, error``.
+def call_model(requests: DataFrame, model: Callable[[str], str] = offline_model,
+               calls_per_second: float | None = None,
+               partitions: int | None = None) -> DataFrame:
+    """One model call per distinct ``request`` text: ``request, response,
+    error``. Persons with the same skills send the same request, so each
+    distinct request is called once; the de-duplication is a partial
+    aggregation, so a skill list shared by a third of all persons is one row
+    before the shuffle.
 
     With ``calls_per_second`` the requests are spread over ``partitions``
     tasks (default: the shuffle partition count) and each task waits so
     that all together stay under the budget."""
     spark = requests.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = requests.select("person_id", "request").repartition(n, "person_id")
+    # Round-robin after the de-duplication: a hash repartition on the same
+    # key would be merged into the distinct's shuffle, which adaptive
+    # execution may coalesce into one task, leaving the budget unused.
+    distinct = requests.select("request").distinct().repartition(n)
     interval = 0.0 if not calls_per_second else n / float(calls_per_second)
-    schema = "person_id string, request string, response string, error string"
-    return spread.mapInPandas(_call_partitions(model, interval), schema)
+    schema = "request string, response string, error string"
+    return distinct.mapInPandas(_call_partitions(model, interval), schema)
+
+
+def classify_skills(requests: DataFrame, model: Callable[[str], str] = offline_model,
+                    calls_per_second: float | None = None,
+                    partitions: int | None = None, store=None) -> DataFrame:
+    """Every request with its model response and any error: ``person_id,
+    request, response, error``.
+
+    The model is called once per distinct request (:func:`call_model`).
+    ``store``, a function from DataFrame to DataFrame, keeps the responses
+    before they are joined back, e.g. by writing them to shared storage:
+    task retries and later actions then read the stored responses and
+    never call the model again."""
+    responses = call_model(requests, model, calls_per_second, partitions)
+    if store is not None:
+        responses = store(responses)
+    return requests.select("person_id", "request").join(responses, "request").select(
+        "person_id", "request", "response", "error")
 
 
 # -- applying labels ------------------------------------------------------

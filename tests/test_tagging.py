@@ -65,3 +65,17 @@ def test_classify_with_budget(spark):
     assert len(out) == 10 and all(r["error"] is None for r in out)
     labels = {json.loads(r["response"])["choices"][0]["message"]["content"] for r in out}
     assert labels == {"data"}
+
+
+def test_classify_calls_each_distinct_request_once(spark):
+    persons = spark.createDataFrame(
+        [(f"P{i}", "n", ["sql, pandas", "react, css", "docker"][i % 3]) for i in range(30)],
+        "person_id string, name string, skills string")
+    requests = G.build_requests(persons)
+    assert G.call_model(requests).count() == 3
+    out = {r["person_id"]: json.loads(r["response"])["choices"][0]["message"]["content"]
+           for r in G.classify_skills(requests, partitions=4).collect()}
+    assert len(out) == 30
+    assert {out[f"P{i}"] for i in range(0, 30, 3)} == {"data"}
+    assert {out[f"P{i}"] for i in range(1, 30, 3)} == {"web dev"}
+    assert {out[f"P{i}"] for i in range(2, 30, 3)} == {"automation-heavy"}
