@@ -218,21 +218,24 @@ class MergeJob:
         return A.union_issues(*self.issue_frames.values())
 
     def summary(self) -> DataFrame:
-        """One row of headline counts."""
-        counts = [self.applicants.agg(F.count(F.lit(1)).alias("applicants")),
-                  self.workers.agg(F.count(F.lit(1)).alias("workers")),
-                  self.contacts.agg(F.count(F.lit(1)).alias("contacts")),
-                  self.persons.agg(F.count(F.lit(1)).alias("persons"),
-                                   F.count_if(F.col("source_count") >= 2).alias("multi_source_persons")),
-                  self.issues.agg(F.count(F.lit(1)).alias("issues"))]
-        # Five one-row aggregates side by side, joined on a constant key.
-        keyed = [c.withColumn("__k", F.lit(0)) for c in counts]
-        out = keyed[0]
-        for c in keyed[1:]:
-            out = out.join(c, "__k")
-        return out.select(*[F.col(c).cast("long") for c in
-                            ["applicants", "workers", "contacts", "persons",
-                             "multi_source_persons", "issues"]])
+        """One row of headline counts, from one aggregation over a union of
+        tagged rows: no join, and each task counts its share before the
+        single-row merge."""
+        kind = "__kind"
+        tagged = [self.applicants.select(F.lit("applicants").alias(kind), F.lit(False).alias("m")),
+                  self.workers.select(F.lit("workers").alias(kind), F.lit(False).alias("m")),
+                  self.contacts.select(F.lit("contacts").alias(kind), F.lit(False).alias("m")),
+                  self.persons.select(F.lit("persons").alias(kind),
+                                      (F.col("source_count") >= 2).alias("m")),
+                  self.issues.select(F.lit("issues").alias(kind), F.lit(False).alias("m"))]
+        rows = tagged[0]
+        for t in tagged[1:]:
+            rows = rows.unionByName(t)
+        counts = [F.count_if(F.col(kind) == k).cast("long").alias(k)
+                  for k in ("applicants", "workers", "contacts", "persons")]
+        return rows.agg(*counts,
+                        F.count_if(F.col("m")).cast("long").alias("multi_source_persons"),
+                        F.count_if(F.col(kind) == "issues").cast("long").alias("issues"))
 
     def row_fates(self) -> DataFrame:
         """Fate of every raw row: kept, header, blank, shifted or duplicate."""
