@@ -2,21 +2,38 @@
 
 Each job reads a source folder as a file stream, processes micro-batches
 with the same DataFrame steps as the batch jobs, and keeps its results in
-per-batch folders under an output root. Results are read back with a final
-aggregation that merges the per-batch pieces.
+write-once per-batch folders under an output root (a replayed batch that was
+committed writes nothing). Results are read back with a final aggregation
+that merges the per-batch pieces.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.functions.clean import clean_phone
 from recordflow.operators import audio as AO
 from recordflow.operators import tagging as G
+from recordflow.sources.batches import Batches
 from recordflow.sources.snapshot import Snapshot
 
+# Rows of each batch folder of the phone-burst and label streams.
+BURST_SCHEMA = T.StructType([
+    T.StructField("phone", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("submissions", T.LongType()),
+])
+LABEL_SCHEMA = T.StructType([
+    T.StructField("person_id", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("label", T.StringType()),
+])
+
 
 def _source(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
     schema = spark.read.parquet(source_dir).schema
@@ -90,7 +107,7 @@ def start_phone_burst_stream(spark: SparkSession, source_dir: str, out_dir: str,
                       F.col("w.end").alias("window_end"), "submissions"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={_batch_name(batch_id)}")
+        Batches(out_dir).write(batch, _batch_name(batch_id))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(process)
     return _run(writer, checkpoint, None)
@@ -99,7 +116,7 @@ def start_phone_burst_stream(spark: SparkSession, source_dir: str, out_dir: str,
 def phone_bursts(spark: SparkSession, out_dir: str, min_count: int) -> DataFrame:
     """Windows whose final count reaches ``min_count``. Counts only grow,
     so the largest reported count of a window is its final one."""
-    updates = spark.read.parquet(out_dir)
+    updates = Batches(out_dir).read(BURST_SCHEMA)
     return (updates.groupBy("phone", "window_start")
             .agg(F.max("window_end").alias("window_end"),
                  F.max("submissions").cast("long").alias("submissions"))
@@ -113,8 +130,8 @@ def start_label_stream(spark: SparkSession, source_dir: str, out_dir: str, check
     """Extract labels from streamed model replies and keep, per batch, the
     best valid reply of each person (latest received_at, then reply_id)."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        best_of_batch(G.extract_label_with_time(batch)).write.mode("overwrite").parquet(
-            f"{out_dir}/batch={_batch_name(batch_id)}")
+        Batches(out_dir).write(best_of_batch(G.extract_label_with_time(batch)),
+                               _batch_name(batch_id))
 
     writer = _source(spark, source_dir, files_per_batch).writeStream.foreachBatch(process)
     return _run(writer, checkpoint, None)
@@ -130,5 +147,5 @@ def best_of_batch(labels: DataFrame) -> DataFrame:
 
 def latest_labels(spark: SparkSession, out_dir: str) -> DataFrame:
     """The final label per person over all processed batches."""
-    return best_of_batch(spark.read.parquet(out_dir).withColumn("label_valid", F.lit(True))
+    return best_of_batch(Batches(out_dir).read(LABEL_SCHEMA).withColumn("label_valid", F.lit(True))
                          ).select("person_id", "label", "reply_id")
