@@ -11,20 +11,18 @@ Scale notes:
   earliest row, never k^2 pairs. The per-key minimum is a partial aggregation.
 - ``connected_components`` alternates the large-star and small-star steps of
   Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
-  which needs O(log^2 n) rounds even on long chains. Each round is written
+  which needs O(log^2 n) rounds even on long chains. Each step is written
   to the shared checkpoint folder, so lineage stays short and a lost
-  executor costs at most one round. A round shuffles the edges four times:
-  the large-star minimum (pre-aggregated), its join, one hash partitioning
-  on ``src`` that the small-star window reuses, and the final distinct.
+  executor costs at most one step.
 - A hot key (a placeholder phone on a third of all rows) becomes one node of
-  huge degree. Its neighbours reach it through shuffle joins that adaptive
-  execution splits into several tasks (``spark.sql.adaptive.skewJoin``);
-  group results are always pre-aggregated before they are shuffled.
+  huge degree. Minimums are partial aggregates, stored before they are
+  joined back: adaptive execution splits a skewed join only where both sides
+  come straight from a shuffle, which an aggregate on the join key does not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.conform import DEFAULT_LABELS, SourceLabels
@@ -89,48 +87,33 @@ def match_edges(nodes: DataFrame, cap: int | None = None) -> DataFrame:
     key: ``row_id, ord, first_row_id, first_ord, key_type``. Keys on more
     than ``cap`` nodes make no edges when a cap is given."""
     keys = node_keys(nodes)
-    stats = key_stats(keys)
+    shared = F.col("n_rows") > 1
     if cap is not None:
-        stats = stats.where(F.col("n_rows") <= cap)
-    return (keys.join(stats.select("key_type", "key", "first_ord", "first_row_id"),
-                      ["key_type", "key"])
+        shared &= F.col("n_rows") <= cap
+    firsts = materialize(key_stats(keys).where(shared)
+                         .select("key_type", "key", "first_ord", "first_row_id"), "shared_keys")
+    return (keys.join(firsts, ["key_type", "key"])
             .where(F.col("ord") != F.col("first_ord"))
             .select("row_id", "ord", "first_row_id", "first_ord", "key_type"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour v > u of each node u to the smallest node of
-    u's neighbourhood. The output is hash-partitioned on ``src`` and
-    de-duplicated within those partitions, so the small-star step that
-    follows groups and joins on ``src`` without shuffling again.
-
-    The hub of a hot key has a huge neighbourhood: its minimum is a partial
-    aggregation, and its side of the join is a skewed shuffle partition that
-    adaptive execution splits."""
+    u's neighbourhood."""
     both = (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
             .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))))
-    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    linked = (both.where(F.col("v") > F.col("u")).join(low, "u")
-              .select(F.col("v").alias("src"), F.col("m").alias("dst")))
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return linked.repartition(n, "src").dropDuplicates(["src", "dst"])
+    low = materialize(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "large_star")
+    return (both.where(F.col("v") > F.col("u")).join(low, "u")
+            .select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours, and the node itself, at the
-    smallest of them.
-
-    ``edges`` arrive hash-partitioned on ``src`` from :func:`_large_star`,
-    so the per-node minimum is a window over ``src`` that needs only a
-    local sort: the edges are read once, with no join and no shuffle
-    before the final de-duplication. A node's out-edges are few, since
-    every edge points from a larger to a smaller node."""
-    with_low = edges.select("src", "dst", F.min("dst").over(Window.partitionBy("src")).alias("m"))
-    pairs = with_low.select(F.explode(F.array(
-        F.struct(F.col("dst").alias("src"), F.col("m").alias("dst")),
-        F.struct(F.col("src").alias("src"), F.col("m").alias("dst")))).alias("e"))
-    return (pairs.select("e.src", "e.dst").where(F.col("src") != F.col("dst"))
-            .distinct())
+    smallest of them."""
+    low = materialize(edges.groupBy("src").agg(F.min("dst").alias("m")), "small_star")
+    moved = (edges.join(low, "src").where(F.col("dst") != F.col("m"))
+             .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
+    return moved.unionByName(low.select("src", F.col("m").alias("dst"))).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -166,7 +149,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
             return (current.select(F.col("src").alias("node"), F.col("dst").alias("root"))
                     .unionByName(roots.select("node", F.col("node").alias("root"))))
         if rounds < max_rounds:
-            current = materialize(_small_star(_large_star(current)), "components")
+            current = materialize(
+                _small_star(materialize(_large_star(current), "components")), "components")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
