@@ -152,4 +152,4 @@ def near_copies(docs: DataFrame, similarity: float = near_dedup.SIMILARITY) -> D
         i, F.substring("signature", i * BAND_DIGITS + 1, F.lit(BAND_DIGITS))))
     return near_dedup.group_copies(
         docs, keyed, "signature string",
-        lambda classes: classes.select("set_id", F.explode(bands).alias("key")), similarity)
+        lambda classes: classes.select("set_id", F.explode(bands).alias("key")), similarity).drop("node")

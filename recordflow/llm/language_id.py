@@ -114,7 +114,8 @@ def text_evidence(records: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def _counts_of(languages: list[str]) -> list[Column]:
-    return [F.count_if(F.col("declared") == language).alias(f"n{i}") for i, language in enumerate(languages)]
+    return [F.count(F.lit(1)).alias("records"),
+            *(F.count_if(F.col("declared") == language).alias(f"n{i}") for i, language in enumerate(languages))]
 
 
 def host_priors(records: DataFrame, languages: list[str]) -> DataFrame:
@@ -122,19 +123,19 @@ def host_priors(records: DataFrame, languages: list[str]) -> DataFrame:
     language, smoothed towards its suffix and all records."""
     numbers = [f"n{i}" for i in range(len(languages))]
     hosts = materialize(records.groupBy("suffix", "host").agg(*_counts_of(languages)), "host_languages")
-    overall = hosts.agg(*(F.sum(n) for n in numbers)).first()
-    total = sum(overall) or 1
-    suffixes = hosts.groupBy("suffix").agg(*(F.sum(n).alias(n) for n in numbers))
+    overall = [n or 0 for n in hosts.agg(F.sum("records"), *(F.sum(n) for n in numbers)).first()[1:]]
+    total = sum(overall)
+    suffixes = hosts.groupBy("suffix").agg(*(F.sum(n).alias(n) for n in ("records", *numbers)))
 
     def smoothed(above: list[Column]) -> list[Column]:
         known = sum((F.col(n) for n in numbers), F.lit(0))
         return [(F.col(n) + HOST_STRENGTH * a) / (known + HOST_STRENGTH) for n, a in zip(numbers, above)]
 
     everywhere = [F.lit((n + 1) / (total + len(languages))) for n in overall]
-    suffixes = suffixes.select(F.col("suffix").alias("of"), F.array(*smoothed(everywhere)).alias("above"))
+    suffixes = suffixes.select(F.col("suffix").alias("of"), F.array(*smoothed(everywhere)).cast("array<double>").alias("above"))
     own = smoothed([F.get("above", F.lit(i)) for i in range(len(languages))])
     return (hosts.join(suffixes, F.col("suffix").eqNullSafe(F.col("of")))
-            .select("suffix", "host", F.array(*own).alias("prior")))
+            .select("suffix", "host", F.array(*own).cast("array<double>").alias("prior")))
 
 
 def identify(records: DataFrame, text: Column, declared: Column, host: Column,
@@ -146,7 +147,8 @@ def identify(records: DataFrame, text: Column, declared: Column, host: Column,
     The languages are those that at least ``least_share`` of all records declare.
     ``kept`` is false for a text that fits none, or none with at least
     ``least_probability``. Null evidence says nothing; a null or empty text has the
-    language that the other evidence makes likeliest, with its probability."""
+    language that the other evidence makes likeliest, with its probability. If no
+    record declares a language, none is known and no record is kept."""
     rows = records.select(
         F.struct(*(records[c] for c in records.columns)).alias("record"),
         F.coalesce(text, F.lit("")).alias("text"), F.lower(declared).alias("declared"),

@@ -80,10 +80,15 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["set_id", "shingles"])
 
 
+def _node() -> Column:
+    """A document's id, or a hash of its text where the id is null."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     """``node, doc_id, text`` without nulls in node and text."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select(F.coalesce("doc_id", F.xxhash64(text)).alias("node"),
+    return docs.select(_node().alias("node"),
                        F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
@@ -148,7 +153,7 @@ def link_classes(members: DataFrame, sets: DataFrame, similarity: float = SIMILA
 def group_copies(docs: DataFrame, sign: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                  signature: str, keys: Callable[[DataFrame], DataFrame],
                  similarity: float = SIMILARITY) -> DataFrame:
-    """:func:`near_duplicates` with other candidates: ``sign`` adds the columns
+    """:func:`near_duplicates` and ``node``, with other candidates: ``sign`` adds the columns
     ``signature`` to each text's set id, and ``keys`` makes ``set_id, key`` rows
     of them. Classes that share a key are compared."""
     signed = materialize(_texts(docs).mapInArrow(sign, _SIGNED + signature), "signatures")
@@ -171,8 +176,8 @@ def group_copies(docs: DataFrame, sign: Callable[[Iterator[pa.RecordBatch]], Ite
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("lowest"))
     named = materialize(rooted.join(lowest, "root").select("set_id", "lowest"), "named_classes")
     component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
-    return (signed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
+    return (signed.select("node", "doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
+            .select("node", "doc_id", "n_shingles", component.alias("component_id"),
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
@@ -184,14 +189,19 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     the document's own included, and ``kept`` marks the document that has it. A
     text without words is linked with nothing. Rows with a null id take part and
     are kept only where no linked row has an id. Other columns are ignored."""
+    return _grouped(docs, similarity).drop("node")
+
+
+def _grouped(docs: DataFrame, similarity: float) -> DataFrame:
     return group_copies(docs, _signatures, "lefts array<bigint>, rights array<bigint>", _table_keys,
                         similarity)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicates` keeps, one of each group,
-    with all their columns. Of rows with the same id and text one stays."""
-    kept = materialize(near_duplicates(docs, similarity).where("kept").select("doc_id").distinct(),
-                       "kept_documents").withColumnRenamed("doc_id", "__kept")
-    return (docs.join(kept.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    with all their columns. Rows with the same id stay or go together; of those
+    with the same text too, one stays."""
+    kept = materialize(_grouped(docs, similarity).where("kept").select(F.col("node").alias("__node")).distinct(),
+                       "kept_documents")
+    return (docs.withColumn("__node", _node()).join(kept.hint("shuffle_hash"), "__node", "left_semi")
+            .dropDuplicates(["__node", "text"]).select(*docs.columns))

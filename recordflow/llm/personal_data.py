@@ -13,6 +13,7 @@ Only passages around digits and ``@`` are looked at; all texts are read whole.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -170,14 +171,14 @@ def candidates(text: str) -> Candidates:
 
 def _log_sum(values: list[float]) -> float:
     most = max(values)
-    return most + float(np.log(np.exp(np.array(values) - most).sum()))
+    return most + math.log(sum(math.exp(value - most) for value in values))
 
 
 def _marginals(found: Candidates, scores: np.ndarray) -> np.ndarray:
     """Probability of every span and kind under the field; a token outside all
     entities scores 0."""
     count = len(found.tokens)
-    weight = [_log_sum(row.tolist()) for row in scores]
+    weight = np.logaddexp.reduce(scores, axis=1).tolist()
     ending: list[list[int]] = [[] for _ in range(count + 1)]
     starting: list[list[int]] = [[] for _ in range(count + 1)]
     for i, (first, end) in enumerate(found.spans):
