@@ -9,11 +9,12 @@ probability 0.0001, and far less often above it.
 
 Documents with equal sets are one class from the start, so exact copies meet in
 an aggregation and never in a join. Classes that share a key are compared with
-one leader of that key, not with each other, and every such pair is confirmed on
+leaders of that key, not with each other, and every such pair is confirmed on
 the full sets. The first leader is the class that shares most keys, which in a
-group of edited copies is the one nearest to their original. Further passes
-compare what is still apart with other leaders, until a pass finds no link.
-Every step is a shuffle whose hot keys are pre-aggregated or can be split.
+group of edited copies is the one nearest to their original. What is still apart
+then is compared with :data:`MORE_LEADERS` leaders of longer keys, which split
+large groups into parts that are more alike. Every step is a shuffle whose hot
+keys are pre-aggregated or can be split.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from recordflow.sources.scratch import materialize
 SIMILARITY = 0.75
 BANDS = 12
 BAND_HASHES = 2
+MORE_LEADERS = 8
 
 _SIGNED = "node bigint, doc_id bigint, n_shingles bigint, set_id binary, "
 
@@ -92,9 +94,12 @@ def _texts(docs: DataFrame) -> DataFrame:
                        F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
-def _table_keys(classes: DataFrame) -> DataFrame:
-    """``set_id, key`` for every pair of a class's left and right bands."""
-    return (classes.select("set_id", F.explode("lefts").alias("left"), "rights")
+def _table_keys(classes: DataFrame, longer: bool) -> DataFrame:
+    """``set_id, key`` for every pair of a class's left and right bands. A
+    ``longer`` key has the next left band too."""
+    after = F.get("lefts", (F.col("at") + 1) % BANDS)
+    return (classes.select("set_id", "lefts", F.posexplode("lefts").alias("at", "left"), "rights")
+            .select("set_id", F.xxhash64("left", after).alias("left") if longer else "left", "rights")
             .select("set_id", "left", F.explode("rights").alias("right"))
             .select("set_id", F.xxhash64("left", "right").alias("key")))
 
@@ -115,62 +120,56 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -
             .where(common * 100 >= union * round(similarity * 100)).select("src", "dst"))
 
 
-def _pairs_with_leaders(members: DataFrame, order: Column) -> DataFrame:
-    """Each member of a key with the key's leader, the member with the highest
-    ``order``, where they are not known to be connected."""
-    leaders = materialize(members.groupBy("key").agg(
-        F.max_by(F.struct("set_id", "root"), F.struct(order, "set_id")).alias("leader")), "leaders")
-    return (members.join(leaders, "key").where(F.col("root") != F.col("leader.root"))
+def _pairs_with_leaders(members: DataFrame, orders: list[Column]) -> DataFrame:
+    """Each member of a key with the key's leaders, the members with the highest
+    value of each of ``orders``, where they are not known to be connected."""
+    leaders = materialize(members.groupBy("key").agg(F.array_distinct(F.array(*(
+        F.max_by(F.struct("set_id", "root"), F.struct(order, "set_id")) for order in orders)))
+        .alias("leaders")), "leaders")
+    return (members.join(leaders, "key").select("set_id", "root", F.explode("leaders").alias("leader"))
+            .where(F.col("root") != F.col("leader.root"))
             .select(F.greatest("set_id", "leader.set_id").alias("src"),
                     F.least("set_id", "leader.set_id").alias("dst")).distinct())
 
 
-def link_classes(members: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def link_classes(classes: DataFrame, keys: Callable[[DataFrame, bool], DataFrame], members: DataFrame,
+                 sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``node, root`` for every class with a link; see the module notes."""
-    spark = members.sparkSession
     reach = members.groupBy("set_id").agg(F.sum("sharers").alias("reach"))
-    apart = materialize(members.join(reach, "set_id").withColumn("root", F.col("set_id")), "apart")
-    order, seen, links, turn = F.col("reach"), None, None, 0
-    roots = spark.createDataFrame([], "node binary, root binary")
-    while True:
-        pairs = _pairs_with_leaders(apart, order)
-        if seen is not None:
-            pairs = pairs.join(seen, ["src", "dst"], "left_anti")
-        pairs = materialize(pairs, "candidate_pairs")
-        found = materialize(confirm(pairs, sets, similarity), "links")
-        if found.isEmpty():
-            return roots
-        links = found if links is None else links.unionByName(found)
-        seen = pairs if seen is None else seen.unionByName(pairs)
-        roots = materialize(connected_components(links), "class_roots")
-        apart = materialize(
-            apart.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-            .withColumn("root", F.coalesce("root", "set_id")), "apart")
-        turn += 1
-        order = F.xxhash64("set_id", F.lit(turn))
+    central = members.join(reach, "set_id").withColumn("root", F.col("set_id"))
+    pairs = materialize(_pairs_with_leaders(central, [F.col("reach")]), "candidate_pairs")
+    links = materialize(confirm(pairs, sets, similarity), "links")
+    roots = materialize(connected_components(links), "class_roots").withColumnRenamed("node", "set_id")
+    apart = materialize(shared_keys(keys(classes, True)).join(roots, "set_id", "left")
+                        .withColumn("root", F.coalesce("root", "set_id")), "apart")
+    pairs = materialize(_pairs_with_leaders(
+        apart, [F.xxhash64("set_id", F.lit(turn)) for turn in range(MORE_LEADERS)]), "candidate_pairs")
+    return connected_components(links.unionByName(confirm(pairs, sets, similarity)))
 
 
 def group_copies(docs: DataFrame, sign: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                 signature: str, keys: Callable[[DataFrame], DataFrame],
+                 signature: str, keys: Callable[[DataFrame, bool], DataFrame],
                  similarity: float = SIMILARITY) -> DataFrame:
     """:func:`near_duplicates` and ``node``, with other candidates: ``sign`` adds the columns
     ``signature`` to each text's set id, and ``keys`` makes ``set_id, key`` rows
-    of them. Classes that share a key are compared."""
+    of them, with longer keys where its second argument is true. Classes that
+    share a key are compared."""
     signed = materialize(_texts(docs).mapInArrow(sign, _SIGNED + signature), "signatures")
     extra = [c for c in signed.columns if c not in ("node", "doc_id", "n_shingles", "set_id")]
     classes = materialize(
         signed.where("n_shingles > 0").groupBy("set_id")
         .agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"),
              *(F.first(c).alias(c) for c in extra)), "classes")
-    members = shared_keys(keys(classes))
-    needed = materialize(classes.join(members.select("set_id").distinct(), "set_id", "left_semi")
-                         .select("node", F.col("set_id").alias("wanted")), "compared_classes")
+    members = shared_keys(keys(classes, False))
+    compared = materialize(classes.join(members.select("set_id").distinct(), "set_id", "left_semi"),
+                           "compared_classes")
+    needed = compared.select("node", F.col("set_id").alias("wanted"))
     sets = materialize(
         _texts(docs).join(needed.select("node").distinct().hint("shuffle_hash"), "node")
         .select("text").mapInArrow(_full_sets, "set_id binary, shingles array<bigint>")
         .join(needed, F.col("set_id") == F.col("wanted"), "left_semi")
         .dropDuplicates(["set_id"]), "full_sets")
-    roots = link_classes(members, sets, similarity).withColumnRenamed("node", "set_id")
+    roots = link_classes(compared, keys, members, sets, similarity).withColumnRenamed("node", "set_id")
     rooted = materialize(classes.select("set_id", "first_id").join(roots, "set_id", "left")
                          .withColumn("root", F.coalesce("root", "set_id")), "rooted_classes")
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("lowest"))
