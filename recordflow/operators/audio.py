@@ -209,7 +209,7 @@ def quality_distribution(metrics: DataFrame) -> DataFrame:
 def monitor_failed_analyses(rejects: DataFrame, recordings: DataFrame) -> DataFrame:
     """Rejects per (reason, UTC hour) and their share of that hour's
     submissions. Both sides are aggregated before the join on the hour."""
-    hour = F.date_trunc("hour", F.col("submitted_at")).alias("hour")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("submitted_at") / 3600) * 3600).alias("hour")
     per_reason = rejects.groupBy("reject_reason", hour).agg(F.count(F.lit(1)).alias("rejects"))
     per_hour = recordings.groupBy(hour).agg(F.count(F.lit(1)).alias("total"))
     return (per_reason.join(per_hour, "hour")

@@ -66,8 +66,11 @@ def build_requests(taggable: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame
 def response_label(response: Column) -> Column:
     """Content of the first listed choice's message, edge whitespace removed;
     null for a null, malformed or choice-less response."""
-    parsed = F.from_json(response, _RESPONSE_SCHEMA)
-    first = F.get(parsed["choices"], 0)
+    # Inside another object, text after the response's end is malformed too.
+    held = F.concat(F.lit('[{"held":'), response, F.lit("}]"))
+    parsed = F.from_json(held, T.ArrayType(T.StructType([T.StructField("held", _RESPONSE_SCHEMA)])),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    first = F.get(F.get(parsed, 0)["held"]["choices"], 0)
     return strip(first["message"]["content"])
 
 
@@ -237,4 +240,4 @@ def bundle_results(labels: DataFrame, max_items: int) -> DataFrame:
                                item.alias("e"))
                .groupBy("bundle").agg(F.array_sort(F.collect_list("e")).alias("items")))
     return grouped.select("bundle", F.to_json(F.struct(
-        F.transform("items", lambda e: e["item"]).alias("data"))).alias("doc"))
+        F.transform("items", lambda e: e["item"]).alias("data")), {"ignoreNullFields": "false"}).alias("doc"))

@@ -28,7 +28,7 @@ from recordflow.operators import master as M
 from recordflow.operators import resolve as R
 from recordflow.session import scratch_path
 from recordflow.sources.scratch import materialize
-from recordflow.sources.tables import PeopleExports
+from recordflow.sources.tables import PEOPLE_TABLES, PeopleExports, read_table
 
 STORED_APPLICANT_COLUMNS = ["row_id", "person_id", "raw_name", "email", "phone", "city",
                             "experience_years", "ctc_lpa", "applied_date", "skills"]
@@ -257,14 +257,24 @@ class MergeJob:
         return app.unionByName(wrk).unionByName(con).unionByName(hdr)
 
 
-# One job per (session, folder): the stored stages are reused by every result
-# that is asked for in the same session.
-_JOBS: dict[tuple[int, str], MergeJob] = {}
+# One job per session and state of the exports: the stored stages are reused by
+# every result that is asked for until a file changes.
+_JOBS: dict[tuple[int, str], tuple[tuple, MergeJob]] = {}
+
+
+def _state(spark: SparkSession, base_dir: str) -> tuple:
+    """Row count and a checksum of the names, sizes and times of the exports'
+    files. Reads no column."""
+    files = [read_table(spark, base_dir, name).select("_metadata") for name in PEOPLE_TABLES]
+    mark = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.file_size",
+                             "_metadata.file_modification_time"), F.lit(1 << 20))
+    return tuple(files[0].unionAll(files[1]).unionAll(files[2]).agg(F.count(mark), F.sum(mark)).first())
 
 
 def merge_job(spark: SparkSession, base_dir: str) -> MergeJob:
-    """The shared :class:`MergeJob` of ``base_dir`` in this session."""
-    key = (id(spark.sparkContext._jsc), base_dir.rstrip("/"))
-    if key not in _JOBS:
-        _JOBS[key] = MergeJob.from_dir(spark, base_dir)
-    return _JOBS[key]
+    """The shared :class:`MergeJob` of ``base_dir`` in this session; a new one
+    once an export has changed."""
+    key, state = (id(spark.sparkContext._jsc), base_dir.rstrip("/")), _state(spark, base_dir)
+    if key not in _JOBS or _JOBS[key][0] != state:
+        _JOBS[key] = state, MergeJob.from_dir(spark, base_dir)
+    return _JOBS[key][1]

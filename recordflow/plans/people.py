@@ -9,6 +9,8 @@ numbering, cleaning and clustering stages are stored once and read by all.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from recordflow.operators import resolve as R
 from recordflow.plans.merge import MergeJob, merge_job
 from recordflow.sources import tables as T
 
+log = logging.getLogger(__name__)
+
 ISSUE_LEDGER_COLUMNS = ["source", "issue_type", "column", "row_id", "line", "n_rows"]
 # Default minimum node count for a key to be listed as hot.
 HOT_KEY_MIN_ROWS = 25
@@ -271,8 +275,21 @@ def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_people(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The persons table: one master record per distinct person."""
-    return _job(spark, base_dir).persons
+    """The persons table: one master record per distinct person.
+
+    Stores persons, the three source tables with their person ids and the
+    quarantined worker rows as new versions, writes the issue log as JSON lines,
+    logs the headline counts, and returns the stored persons."""
+    from recordflow.sources.files import write_json_records
+    from recordflow.sources.snapshot import Snapshot
+    job = _job(spark, base_dir)
+    snap = Snapshot(job.output_path("merge"))
+    snap.write_merge(job)
+    snap.replace("quarantine", job.quarantine)
+    issues = job.output_path("merge_issues")
+    write_json_records(job.issues.drop("line"), issues)
+    log.info("merged into %s, issues in %s: %s", snap.root, issues, job.summary().first().asDict())
+    return snap.read("persons")
 
 
 def merge_people_capped(spark: SparkSession, base_dir: str, cap: int = KEY_CAP) -> DataFrame:

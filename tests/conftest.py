@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+@pytest.fixture(scope="session")
+def data_dir():
+    """Path of a scale's folder of test tables."""
+    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")

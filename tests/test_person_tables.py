@@ -6,7 +6,6 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_dir
 from recordflow.plans import people
 from recordflow.plans.merge import merge_job
 
@@ -56,7 +55,7 @@ def as_dict(df):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_merge_people_matches_brute_force(spark, scale):
+def test_merge_people_matches_brute_force(spark, scale, data_dir):
     base = data_dir(scale)
     nodes = [r.asDict() for r in merge_job(spark, base).nodes.collect()]
     assert as_dict(people.merge_people(spark, base)) == brute_persons(nodes)
@@ -64,7 +63,7 @@ def test_merge_people_matches_brute_force(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("cap", [1, 3])
-def test_merge_people_capped_matches_brute_force(spark, scale, cap):
+def test_merge_people_capped_matches_brute_force(spark, scale, cap, data_dir):
     base = data_dir(scale)
     nodes = [r.asDict() for r in merge_job(spark, base).nodes.collect()]
     got = as_dict(people.merge_people_capped(spark, base, cap=cap))
@@ -72,7 +71,7 @@ def test_merge_people_capped_matches_brute_force(spark, scale, cap):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_person_phones_matches_brute_force(spark, scale):
+def test_person_phones_matches_brute_force(spark, scale, data_dir):
     base = data_dir(scale)
     nodes = [r.asDict() for r in merge_job(spark, base).nodes.collect()]
     want = set()

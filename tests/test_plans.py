@@ -8,7 +8,6 @@ import re
 
 import pytest
 
-from conftest import data_dir
 from recordflow.plans import people, recordings, tagging
 from recordflow.plans.merge import MergeJob
 
@@ -29,7 +28,7 @@ def jobs():
 
 
 @pytest.fixture(scope="module")
-def plans(spark):
+def plans(spark, data_dir):
     base = data_dir("sf0.001")
     return {name: fn(spark, base)._jdf.queryExecution().executedPlan().toString()
             for name, fn in sorted(jobs().items())}
@@ -63,7 +62,7 @@ def test_single_partition_only_above_partial_aggregates(plans):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_merge_does_not_depend_on_partition_count(spark, scale):
+def test_merge_does_not_depend_on_partition_count(spark, scale, data_dir):
     base = data_dir(scale)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     results = []

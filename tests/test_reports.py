@@ -6,7 +6,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from recordflow.plans import people
 
 SOURCES = {"applicants": "applicant_rows", "workers": "worker_rows", "contacts": "contact_rows"}
@@ -16,7 +15,7 @@ ISSUE_TYPES = {"duplicated_header_mid_file", "blank_row", "column_shifted_row",
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def base(request):
+def base(request, data_dir):
     return data_dir(request.param)
 
 

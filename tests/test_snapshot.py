@@ -6,7 +6,6 @@ import datetime
 
 from pyspark.sql import types as T
 
-from conftest import data_dir
 from recordflow.plans.merge import merge_job
 from recordflow.session import scratch_path
 from recordflow.sources.snapshot import SUBMISSION_SCHEMA, Snapshot
@@ -44,7 +43,7 @@ def test_append_numbers_after_stored_maximum_and_ignores_replays(spark):
     assert ids(snap) == got
 
 
-def test_merge_rerun_replaces_tables_and_keeps_submissions(spark):
+def test_merge_rerun_replaces_tables_and_keeps_submissions(spark, data_dir):
     snap = Snapshot(scratch_path(spark, "test_snapshot"))
     job = merge_job(spark, data_dir("sf0.001"))
     snap.write_merge(job)

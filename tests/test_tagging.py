@@ -14,12 +14,23 @@ def test_extract_label_odd_bodies(spark):
             (3, "P2", "n", "s", '{"choices": [{"message": {"content": "web d'),
             (4, "P2", "n", "s", None),
             (5, "P3", "n", "s", json.dumps({"error": {"message": "rate limited"}})),
-            (6, "P3", "n", "s", json.dumps({"choices": []}))]
+            (6, "P3", "n", "s", json.dumps({"choices": []})),
+            (7, "P3", "n", "s", "{'choices': [{'message': {'content': 'data'}}]}"),
+            (8, "P3", "n", "s", '{"cost": NaN, "choices": [{"message": {"content": "data"}}]}'),
+            (9, "P3", "n", "s", '{"choices": [{"message": {"content": "data"}}]} done')]
     df = spark.createDataFrame(rows, "reply_id long, person_id string, name string, "
                                "skills string, response string")
     got = {r["reply_id"]: (r["label"], r["label_valid"]) for r in G.extract_label(df).collect()}
     assert got == {1: ("data", True), 2: ("Data.", False), 3: (None, False), 4: (None, False),
-                   5: (None, False), 6: (None, False)}
+                   5: (None, False), 6: (None, False), 7: (None, False), 8: (None, False),
+                   9: (None, False)}
+
+
+def test_bundled_items_keep_null_fields(spark):
+    rows = spark.createDataFrame([(1, "P1", None, "s", None)],
+                                 "reply_id long, person_id string, name string, skills string, label string")
+    doc = json.loads(G.bundle_results(rows, 5).first()["doc"])
+    assert doc == {"data": [{"person_id": "P1", "name": None, "skills": "s", "skill_category": None}]}
 
 
 def test_apply_tags_last_wins_and_never_inserts(spark):
