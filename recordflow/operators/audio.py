@@ -3,9 +3,8 @@ metrics, quality grades, stored file names, and reports over the results.
 
 File bytes go to Python only once, in an Arrow-batched ``mapInPandas`` that
 returns a few numbers per file; every other step is a Spark expression.
-Rows are decoded where they were read, so bytes cross the network only when
-a small input is spread over the cores (see ``recordflow.sources.tables``);
-only the small statistics take part in joins and aggregations.
+Rows are decoded where they were read; only the small statistics take part in
+joins and aggregations.
 """
 
 from __future__ import annotations
