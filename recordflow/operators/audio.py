@@ -9,8 +9,9 @@ joins and aggregations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from recordflow.functions import audio as AU
 from recordflow.functions.clean import clean_name, clean_phone
 from recordflow.functions.text import round_n, strip
 from recordflow.operators.numbering import index_within
+from recordflow.sources.scratch import materialize
 
 MAX_UPLOAD_BYTES = 25 * 1024 * 1024
 ANALYSIS_RATE = 44100
@@ -63,14 +65,30 @@ def validate_submissions(recordings: DataFrame, max_bytes: int = MAX_UPLOAD_BYTE
 
 # -- decoding -------------------------------------------------------------
 
-def _decode_batches(keep: Sequence[str], resample_to: int | None):
+# Reads one file to a mono signal in [-1, 1), its rate and number of channels.
+Decoder = Callable[[bytes], tuple[np.ndarray, int, int]]
+
+
+def decode_file(data: bytes, decoders: Mapping[bytes, Decoder]) -> tuple[np.ndarray, int, int]:
+    """Decode a file with the decoder whose marker it starts with, by default
+    as PCM WAV. Whatever a given decoder raises means that decoding failed."""
+    for marker, decoder in decoders.items():
+        if data.startswith(marker):
+            try:
+                return decoder(data)
+            except Exception as exc:
+                raise AU.DecodeError(AU.DECODE_FAILED) from exc
+    return AU.decode_wav(data)
+
+
+def _decode_batches(keep: Sequence[str], resample_to: int | None, decoders: Mapping[bytes, Decoder]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = {k: [] for k in ("n_frames", "native_rate", "channels", "rms",
                                    "rms_resampled", "error")}
             for data in batch["content"]:
                 try:
-                    mono, rate, channels = AU.decode_wav(bytes(data))
+                    mono, rate, channels = decode_file(bytes(data), decoders)
                     out["n_frames"].append(len(mono))
                     out["native_rate"].append(rate)
                     out["channels"].append(channels)
@@ -94,14 +112,18 @@ def _decode_batches(keep: Sequence[str], resample_to: int | None):
 
 
 def decode_stats(recordings: DataFrame, keep: Sequence[str] = ("submission_key",),
-                 resample_to: int | None = ANALYSIS_RATE) -> DataFrame:
+                 resample_to: int | None = ANALYSIS_RATE,
+                 decoders: Mapping[bytes, Decoder] | None = None) -> DataFrame:
     """Decode every row with content: the ``keep`` columns plus
     ``n_frames, native_rate, channels, rms, rms_resampled, error``.
     ``rms_resampled`` is the RMS after band-limited resampling to
-    ``resample_to`` Hz (null when not asked for)."""
+    ``resample_to`` Hz (null when not asked for). ``decoders`` maps the first
+    bytes of further formats to functions that read them, such as
+    ``b"\\x1a\\x45\\xdf\\xa3"`` for WebM."""
     rows = recordings.where(F.col("content").isNotNull())
     schema = T.StructType([f for f in rows.select(*keep).schema.fields] + STATS_FIELDS)
-    return rows.select(*keep, "content").mapInPandas(_decode_batches(keep, resample_to), schema)
+    return rows.select(*keep, "content").mapInPandas(_decode_batches(keep, resample_to, decoders or {}),
+                                                        schema)
 
 
 # -- metrics --------------------------------------------------------------
@@ -166,21 +188,21 @@ SUBMISSION_COLUMNS = ["submission_key", "name", "phone", "filename", "duration_s
 
 
 def analyze(recordings: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES,
-            report_rate: int = ANALYSIS_RATE) -> tuple[DataFrame, DataFrame]:
+            report_rate: int = ANALYSIS_RATE,
+            decoders: Mapping[bytes, Decoder] | None = None) -> tuple[DataFrame, DataFrame]:
     """``(metrics, rejects)``. Validation runs first on the byte length,
     so rejected files are never decoded; the decoder carries the few
     submitter columns along, so no join touches the bytes. The decoded
     statistics (a few numbers per file) are stored once in the checkpoint
     folder, so both outputs read them without decoding twice. Every input
     row lands in exactly one of the two outputs."""
-    from recordflow.sources.scratch import materialize
     checked = recordings.select("*", reject_reason(max_bytes).alias("reject_reason"))
     accepted = checked.where(F.col("reject_reason").isNull()).select(
         "submission_key", "name", "phone", "original_filename", "submitted_at",
         F.length("content").cast("long").alias("size"), "content")
     stats = materialize(
         decode_stats(accepted, keep=["submission_key", "name", "phone", "original_filename",
-                                     "submitted_at", "size"], resample_to=None),
+                                     "submitted_at", "size"], resample_to=None, decoders=decoders),
         "decoded")
     metrics = add_metrics(stats, report_rate)
     _, stored = stored_file_name(F.col("submission_key"), F.col("original_filename"))
@@ -235,10 +257,30 @@ def flag_repeat_submissions(recordings: DataFrame) -> DataFrame:
 
 
 def link_recordings_to_persons(recordings: DataFrame, assigned_nodes: DataFrame) -> DataFrame:
-    """Person of each recording's cleaned phone. Node phones are reduced to
-    one row per phone before the join, so a placeholder phone carried by a
-    third of all rows is a single row here."""
-    phones = (assigned_nodes.where(F.col("phone").isNotNull())
-              .groupBy("phone").agg(F.min("person_id").alias("person_id")))
+    """Person of each recording's cleaned phone, null without one. Node phones
+    are reduced to one row per phone and stored, so that adaptive execution can
+    split the recordings of a hot phone; those without a phone take no part in
+    the join."""
+    phones = materialize(assigned_nodes.where(F.col("phone").isNotNull())
+                         .groupBy("phone").agg(F.min("person_id").alias("person_id")), "phone_persons")
     rec = recordings.select("submission_key", clean_phone(F.col("phone")).alias("phone"))
-    return rec.join(phones, "phone", "left").select("submission_key", "phone", "person_id")
+    linked = rec.where(F.col("phone").isNotNull()).join(phones, "phone", "left")
+    return linked.select("submission_key", "phone", "person_id").unionByName(
+        rec.where(F.col("phone").isNull()).withColumn("person_id", F.lit(None).cast("string")))
+
+
+def pick_best_takes(metrics: DataFrame) -> DataFrame:
+    """The best take of every submitter, a pair of cleaned name and phone: the
+    best grade, then the latest, then the larger key; and ``takes``, the number
+    of the submitter's analysed recordings. A recording without name or phone
+    stands alone."""
+    rank = F.array_position(F.array(F.lit(POOR), *(F.lit(band[0]) for band in reversed(QUALITY_BANDS))),
+                            F.col("quality_estimate"))
+    rows = metrics.select("submission_key", clean_name(F.col("name")).alias("name"),
+                          clean_phone(F.col("phone")).alias("phone"), "quality_estimate", "submitted_at")
+    alone = F.when(F.col("name").isNull() | F.col("phone").isNull(), F.col("submission_key"))
+    best = F.max_by(F.struct("submission_key", "quality_estimate", "submitted_at"),
+                    F.struct(rank, "submitted_at", "submission_key"))
+    return (rows.groupBy("name", "phone", alone.alias("alone"))
+            .agg(best.alias("best"), F.count(F.lit(1)).alias("takes"))
+            .select("best.submission_key", "name", "phone", "best.quality_estimate", "best.submitted_at", "takes"))

@@ -118,6 +118,10 @@ def offline_model(request_json: str) -> str:
                                                             "content": best}}]})
 
 
+# Calls made for one request before its error is kept.
+ATTEMPTS = 3
+
+
 def _call_partitions(model: Callable[[str], str], interval: float):
     """Call ``model`` on each request of a task's batches, spacing calls by
     ``interval`` seconds."""
@@ -126,16 +130,17 @@ def _call_partitions(model: Callable[[str], str], interval: float):
         for batch in batches:
             responses, errors = [], []
             for request in batch["request"]:
-                wait = next_at - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
-                next_at = max(next_at, time.monotonic()) + interval
-                try:
-                    responses.append(model(request))
-                    errors.append(None)
-                except Exception as exc:
-                    responses.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
+                response, error = None, None
+                for _ in range(ATTEMPTS):
+                    time.sleep(max(0.0, next_at - time.monotonic()))
+                    next_at = max(next_at, time.monotonic()) + interval
+                    try:
+                        response, error = model(request), None
+                        break
+                    except Exception as exc:
+                        error = f"{type(exc).__name__}: {exc}"
+                responses.append(response)
+                errors.append(error)
             yield batch.assign(response=responses, error=errors)
     return run
 
@@ -149,11 +154,11 @@ def call_model(requests: DataFrame, model: Callable[[str], str] = offline_model,
     aggregation, so a skill list shared by a third of all persons is one row
     before the shuffle.
 
-    With ``calls_per_second`` the requests are spread over ``partitions``
-    tasks (default: the shuffle partition count) and each task waits so
-    that all together stay under the budget."""
-    spark = requests.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    The requests are spread over ``partitions`` tasks (default: as many as run
+    at once). With ``calls_per_second`` each task has an equal share of the
+    budget and waits so that it stays under it. A failed call is tried up to
+    :data:`ATTEMPTS` times, every time within the budget."""
+    n = partitions or requests.sparkSession.sparkContext.defaultParallelism
     # Round-robin after the de-duplication: a hash repartition on the same
     # key would be merged into the distinct's shuffle, which adaptive
     # execution may coalesce into one task, leaving the budget unused.

@@ -10,6 +10,7 @@ numbering, cleaning and clustering stages are stored once and read by all.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from recordflow.operators import master as M
 from recordflow.operators import resolve as R
 from recordflow.plans.merge import MergeJob, merge_job
 from recordflow.sources import tables as T
+from recordflow.sources.files import NULL_TOKENS, read_csv_export, write_json_records
+from recordflow.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +38,14 @@ def _job(spark: SparkSession, base_dir: str) -> MergeJob:
     return merge_job(spark, base_dir)
 
 
+def _log_issues(job: MergeJob, issues: DataFrame, name: str) -> DataFrame:
+    """Write ``issues`` as JSON lines to a fresh folder and read them back."""
+    path = job.output_path(name)
+    stored = write_json_records(issues, path)
+    log.info("issues in %s", path)
+    return stored
+
+
 def _sources(spark: SparkSession, base_dir: str, columns: dict[str, str]) -> DataFrame:
     """Union of (source, row_pos, value) over the exports named in ``columns``
     (label -> raw column)."""
@@ -131,17 +142,31 @@ def assign_row_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_repeated_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contact rows without repeated header lines, which go to an issue log with
+    their line numbers."""
+    job = _job(spark, base_dir)
+    _log_issues(job, A.header_issues(job.header_lines, job.labels.contacts), "header_issues")
     return K.drop_repeated_headers(
         T.read_table(spark, base_dir, "contact_rows").select("row_pos", *K.CONTACT_COLUMNS))
 
 
 def drop_blank_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepared = _job(spark, base_dir).workers_prepared
-    return K.drop_blank_rows(prepared).select("row_id", "row_pos", *K.WORKER_COLUMNS)
+    """Worker rows that hold any value. The number of the others goes to an issue
+    log."""
+    job = _job(spark, base_dir)
+    _log_issues(job, A.blank_row_issues(job.workers_prepared, job.labels.workers), "blank_row_issues")
+    return K.drop_blank_rows(job.workers_prepared).select("row_id", "row_pos", *K.WORKER_COLUMNS)
 
 
 def quarantine_shifted_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _job(spark, base_dir).quarantine
+    """Worker rows with shifted columns, stored as a table, with one logged issue
+    each."""
+    job = _job(spark, base_dir)
+    snap = Snapshot(job.output_path("quarantine"))
+    snap.replace({"quarantine": job.quarantine})
+    stored = snap.read("quarantine")
+    _log_issues(job, A.shifted_row_issues(stored, job.labels.workers), "shifted_row_issues")
+    return stored
 
 
 def verify_shifted_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,7 +226,9 @@ def audit_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def issue_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _ledger(_job(spark, base_dir).issues)
+    """Every finding of the merge, written as an issue log and read back."""
+    job = _job(spark, base_dir)
+    return _ledger(_log_issues(job, job.issues, "issues"))
 
 
 def issue_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,9 +237,8 @@ def issue_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_issues_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the issue log as JSON lines and return the records read back."""
-    from recordflow.sources.files import write_json_records
     job = _job(spark, base_dir)
-    return write_json_records(job.issues.drop("line"), job.output_path("issues_json"))
+    return _log_issues(job, job.issues.drop("line"), "issues_json")
 
 
 # -- linking --------------------------------------------------------------
@@ -274,22 +300,30 @@ def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.cluster_sizes(_job(spark, base_dir).assigned)
 
 
-def merge_people(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The persons table: one master record per distinct person.
-
-    Stores persons, the three source tables with their person ids and the
-    quarantined worker rows as new versions, writes the issue log as JSON lines,
-    logs the headline counts, and returns the stored persons."""
-    from recordflow.sources.files import write_json_records
-    from recordflow.sources.snapshot import Snapshot
-    job = _job(spark, base_dir)
+def store_merge(job: MergeJob) -> Snapshot:
+    """Store persons, the three source tables with their person ids and the
+    quarantined worker rows together, write the issue log as JSON lines, and log
+    the headline counts."""
     snap = Snapshot(job.output_path("merge"))
     snap.write_merge(job)
-    snap.replace("quarantine", job.quarantine)
-    issues = job.output_path("merge_issues")
-    write_json_records(job.issues.drop("line"), issues)
-    log.info("merged into %s, issues in %s: %s", snap.root, issues, job.summary().first().asDict())
-    return snap.read("persons")
+    _log_issues(job, job.issues.drop("line"), "merge_issues")
+    log.info("merged into %s: %s", snap.root, job.summary().first().asDict())
+    return snap
+
+
+def merge_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The persons table: one master record per distinct person, as
+    :func:`store_merge` stores it."""
+    return store_merge(_job(spark, base_dir)).read("persons")
+
+
+def merge_csv_exports(spark: SparkSession, applicants: str, workers: str, contacts: str,
+                      null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """:func:`merge_people` over one CSV file per export, whose records are in
+    export order. A field equal to one of ``null_tokens`` is missing."""
+    read = [read_csv_export(spark, path, columns, null_tokens) for path, columns in (
+        (applicants, K.APPLICANT_COLUMNS), (workers, K.WORKER_COLUMNS), (contacts, K.CONTACT_COLUMNS))]
+    return store_merge(MergeJob(T.PeopleExports(*read))).read("persons")
 
 
 def merge_people_capped(spark: SparkSession, base_dir: str, cap: int = KEY_CAP) -> DataFrame:
@@ -325,8 +359,25 @@ def merge_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the merge result and return the stored applicants read back."""
-    from recordflow.sources.snapshot import Snapshot
     job = _job(spark, base_dir)
     snap = Snapshot(job.output_path("snapshot"))
     snap.write_merge(job)
     return snap.read("applicants")
+
+
+def pay_by_skill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What people with a skill earn in a city: number and exact median pay of
+    applicants (lakhs a year) and of workers (rupees an hour)."""
+    job = _job(spark, base_dir)
+    pay = [("applicants", "median_ctc_lpa", job.applicants, "ctc_lpa"),
+           ("workers", "median_rate_hourly_inr", job.workers, "rate_hourly_inr")]
+    rows = [frame.where(F.col(value).isNotNull())
+            .select(F.explode(F.array_distinct("skills")).alias("skill"), "city",
+                    *(F.col(value).cast("double").alias(v) if v == value else F.lit(None).cast("double").alias(v)
+                      for *_, v in pay))
+            for *_, frame, value in pay]
+    # The median keeps a count per distinct value, which tasks combine before
+    # the shuffle, so a common skill costs as many entries as it has pay levels.
+    return rows[0].unionByName(rows[1]).groupBy("skill", "city").agg(*(
+        c for count, median, _, value in pay
+        for c in (F.count(value).alias(count), F.median(value).alias(median))))

@@ -5,6 +5,8 @@ submissions table.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +106,20 @@ def link_recordings_to_persons(spark: SparkSession, base_dir: str) -> DataFrame:
     return AO.link_recordings_to_persons(_recordings(spark, base_dir), nodes)
 
 
+def pick_best_takes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One recording per submitter, the best, so that nobody counts twice."""
+    return AO.pick_best_takes(AO.analyze(_recordings(spark, base_dir))[0])
+
+
+def analyze_formats(recordings: DataFrame, decoders: Mapping[bytes, AO.Decoder]) -> DataFrame:
+    """Metrics or reject reason of every recording, where ``decoders`` read
+    formats other than WAV by their first bytes."""
+    metrics, rejects = AO.analyze(recordings, decoders=decoders)
+    return metrics.unionByName(rejects, allowMissingColumns=True).select(
+        "submission_key", "reject_reason", "duration_sec", "sample_rate_hz", "native_rate_hz",
+        "bitrate_kbps", "loudness_db", "quality_estimate")
+
+
 def append_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the analysed recordings as one batch to a stored submissions
     table and return the table afterwards."""

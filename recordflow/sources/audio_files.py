@@ -1,73 +1,56 @@
-"""Recording files listed in a manifest, read with Spark's binary file
-source."""
+"""Recording files listed in a manifest, opened by the tasks that hold its rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-# A manifest up to this many bytes of text is broadcast to the tasks that
-# read the files, so file bytes never cross the network; a larger one is
-# joined by shuffle.
-MANIFEST_BROADCAST_BYTES = 64 * 1024 * 1024
-# Bytes counted per manifest row on top of its text, for row overhead.
-ROW_OVERHEAD_BYTES = 64
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-def _plain_path(c: Column) -> Column:
-    return F.regexp_replace(c, "^file:", "")
+# File bytes that a task gathers before it hands them on.
+BATCH_BYTES = 16 * 1024 * 1024
 
 
-def manifest_bytes(manifest: DataFrame) -> int:
-    """Measured size of a manifest: its text bytes plus a per-row overhead
-    (one aggregation over the manifest, which holds no file bytes)."""
-    text = [F.coalesce(F.octet_length(F.col(c)), F.lit(0))
-            for c, kind in manifest.dtypes if kind == "string"]
-    per_row = F.lit(ROW_OVERHEAD_BYTES)
-    for t in text:
-        per_row = per_row + t
-    total = manifest.agg(F.sum(per_row).alias("b")).first()["b"]
-    return int(total or 0)
+def read_file(path: str | None) -> bytes | None:
+    """The bytes of a file in any storage that Arrow can open, or None when it
+    is missing."""
+    if path is None:
+        return None
+    store, name = fs.FileSystem.from_uri(path.removeprefix("file:") if path.startswith("file:/") else path)
+    try:
+        with store.open_input_stream(name, compression=None) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
 
 
-def scan_audio_files(manifest: DataFrame, files_dir: str, path_column: str = "path") -> DataFrame:
+def scan_audio_files(manifest: DataFrame, path_column: str = "path") -> DataFrame:
     """Manifest rows with the bytes of their file: ``content`` (exact
     bytes, empty for a zero-byte file, null when the file is missing) and
-    ``size`` (null when missing). Executors read the files under
-    ``files_dir``; the manifest is joined on the path, so a missing file
-    simply finds no match. A manifest under
-    :data:`MANIFEST_BROADCAST_BYTES` is broadcast to the file readers, so
-    the bytes stay where they are read."""
-    spark = manifest.sparkSession
-    found = (spark.read.format("binaryFile").load(files_dir)
-             .select(_plain_path(F.col("path")).alias("__p"), "content",
-                     F.col("length").alias("size")))
-    # Spark's file listing skips zero-byte files; they are added back from
-    # the file-system listing (metadata only) as empty content.
-    empty = spark.createDataFrame([(p, bytearray(), 0) for p in _zero_byte_files(spark, files_dir)],
-                                  "__p string, content binary, size long")
-    found = found.unionByName(empty.select(_plain_path(F.col("__p")).alias("__p"),
-                                           "content", "size"))
-    keyed = manifest.withColumn("__p", _plain_path(F.col(path_column)))
-    if manifest_bytes(manifest) <= MANIFEST_BROADCAST_BYTES:
-        joined = found.join(F.broadcast(keyed), "__p", "right")
-    else:
-        joined = keyed.join(found, "__p", "left")
-    return joined.select("submission_key", "name", "phone", "original_filename", "content",
-                         F.col("size").cast("long"), "submitted_at")
-
-
-def _zero_byte_files(spark, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    files = fs.listFiles(path, False)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        if status.getLen() == 0:
-            out.append(status.getPath().toString())
-    return out
+    ``size`` (null when missing).
+
+    Only manifest rows are shuffled, to spread the files over the tasks. Their
+    bytes stay where they are read."""
+    rows = manifest.select("submission_key", "name", "phone", "original_filename", "submitted_at",
+                           F.col(path_column).alias("__path"))
+    schema = T.StructType([*rows.schema.fields, T.StructField("content", T.BinaryType())])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, contents, held = 0, [], 0
+            for row, path in enumerate(batch.column("__path").to_pylist(), start=1):
+                contents.append(read_file(path))
+                held += len(contents[-1] or b"")
+                if held >= BATCH_BYTES or row == batch.num_rows:
+                    part = batch.slice(first, row - first)
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(contents, pa.binary())],
+                                                     names=[*part.schema.names, "content"])
+                    first, contents, held = row, [], 0
+
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks).mapInArrow(read, schema).select(
+        "submission_key", "name", "phone", "original_filename", "content",
+        F.length("content").cast("long").alias("size"), "submitted_at")

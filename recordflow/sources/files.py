@@ -8,12 +8,15 @@ one task.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.sources.scratch import materialize
+
 log = logging.getLogger(__name__)
 
 # CSV dialect: comma-separated, fields with commas, quotes or line breaks
@@ -23,6 +26,9 @@ CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
                "nullValue": "", "emptyValue": "",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CORRUPT_COLUMN = "_corrupt_record"
+# Texts that exports write for a missing value; case and spaces count.
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+               "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
 @dataclass(frozen=True)
@@ -41,12 +47,13 @@ def write_csv(df: DataFrame, path: str) -> WriteReport:
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
-             report_malformed: bool = False) -> DataFrame:
+             report_malformed: bool = False, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header, every column as nullable text. With
     ``columns`` the schema is fixed to those names; lines with more fields
     than that are malformed, and ``report_malformed`` keeps their raw text
-    in ``_corrupt_record`` instead of failing."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    in ``_corrupt_record`` instead of failing. Without ``multi_line`` no field
+    holds a line break, and large files are split over tasks."""
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     if columns is not None:
         fields = [T.StructField(c, T.StringType()) for c in columns]
         if report_malformed:
@@ -59,6 +66,29 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
     return reader.csv(path)
 
 
+def malformed_lines(rows: DataFrame) -> DataFrame:
+    """Text of the lines that :func:`read_csv` could not fit to its columns."""
+    return rows.where(F.col(CORRUPT_COLUMN).isNotNull())
+
+
+def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str],
+                    null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = True) -> DataFrame:
+    """One CSV file as ``row_pos`` and ``columns``, whatever its header calls
+    them; ``row_pos`` ascends with the records. A field equal to one of
+    ``null_tokens`` is null.
+
+    Fields may hold line breaks, for which one task reads the file. Without
+    ``multi_line`` they may not, and a large file is split over tasks. The
+    result is stored, so positions stay the same however often it is read."""
+    rows = read_csv(spark, path, list(columns), multi_line=multi_line)
+    # A record takes at least a byte, so the start of a split and the records
+    # before one in its task give a position below the next split's start.
+    before = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return materialize(rows.select(
+        (F.col("_metadata.file_block_start") + before).alias("row_pos"),
+        *(F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in columns)), "csv_export")
+
+
 def write_json_records(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as JSON lines (nulls kept as JSON null) and return the
     records read back with the same schema."""

@@ -1,5 +1,6 @@
 """Audio decoding and metrics on WAV bytes made up by the tests."""
 
+import datetime
 import io
 import math
 import struct
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import audio as AU
 from recordflow.operators import audio as AO
+from recordflow.plans import recordings
 
 
 def wav_bytes(samples: np.ndarray, rate: int, width: int, channels: int = 1) -> bytes:
@@ -119,13 +121,8 @@ def test_stored_names(spark):
     assert len({v[1][:32] for v in got.values()}) == 5
 
 
-@pytest.mark.parametrize("broadcast_limit", [None, 0])
-def test_audio_files_join_manifest(spark, monkeypatch, tmp_path, broadcast_limit):
-    import datetime
-
+def test_audio_files_of_a_manifest(spark, tmp_path):
     from recordflow.sources import audio_files
-    if broadcast_limit is not None:
-        monkeypatch.setattr(audio_files, "MANIFEST_BROADCAST_BYTES", broadcast_limit)
     folder = tmp_path / "files"
     folder.mkdir()
     # Made-up file bytes: a short header, an empty file and a missing one.
@@ -134,11 +131,52 @@ def test_audio_files_join_manifest(spark, monkeypatch, tmp_path, broadcast_limit
     at = datetime.datetime(2024, 6, 1, 12, 0)
     manifest = spark.createDataFrame(
         [("k1", "A", "1", "a.wav", str(folder / "a.bin"), at),
-         ("k2", "B", "2", "b.wav", str(folder / "b.bin"), at),
-         ("k3", "C", "3", "c.wav", str(folder / "missing.bin"), at)],
+         ("k2", "B", "2", "b.wav", f"file:{folder}/b.bin", at),
+         ("k3", "C", "3", "c.wav", f"file:{folder}/missing.bin", at)],
         "submission_key string, name string, phone string, original_filename string, "
         "path string, submitted_at timestamp")
     got = {r["submission_key"]: (r["content"], r["size"])
-           for r in audio_files.scan_audio_files(manifest, str(folder)).collect()}
+           for r in audio_files.scan_audio_files(manifest).collect()}
     assert got == {"k1": (bytearray(b"RIFF\x00\x01"), 6), "k2": (bytearray(), 0),
                    "k3": (None, None)}
+
+
+def test_given_decoder_reads_other_formats(spark):
+    marker = b"\x1a\x45\xdf\xa3"
+    plain = wav_bytes(np.full((800, 1), 0.5), 8000, 2)
+    at = datetime.datetime(2024, 6, 1, 12, 0)
+    # Made-up files: a marked WAV stands in for a browser recording.
+    rows = spark.createDataFrame(
+        [(key, "Ann", "9876543210", "a.webm", data, at) for key, data in
+         [("good", marker + plain), ("broken", marker + b"no audio"), ("wav", plain)]],
+        "submission_key string, name string, phone string, original_filename string, content binary, submitted_at timestamp")
+
+    def outcome(decoders):
+        return {r["submission_key"]: (r["reject_reason"], r["duration_sec"])
+                for r in recordings.analyze_formats(rows, decoders).collect()}
+
+    assert outcome({marker: lambda data: AU.decode_wav(data[4:])}) == {
+        "good": (None, 0.1), "broken": ("decode_failed", None), "wav": (None, 0.1)}
+    assert outcome({}) == {"good": ("unsupported_codec", None), "broken": ("unsupported_codec", None),
+                           "wav": (None, 0.1)}
+
+
+def test_best_take_of_each_submitter(spark):
+    day = lambda n: datetime.datetime(2024, 6, n)
+    metrics = spark.createDataFrame(
+        [("a", "ann lee", "98765 43210", "good", day(1)), ("b", "Ann  Lee", "+919876543210", "good", day(2)),
+         ("c", "ANN LEE", "9876543210", AO.POOR, day(3)), ("d", "Ann Lee", None, AO.POOR, day(1)),
+         ("e", "Ann Lee", None, "acceptable", day(1)), ("f", "Bo", "9876543210", "acceptable", day(1)),
+         ("g", "Bo", "9876543210", "acceptable", day(1))],
+        "submission_key string, name string, phone string, quality_estimate string, submitted_at timestamp")
+    got = {r["submission_key"]: r["takes"] for r in AO.pick_best_takes(metrics).collect()}
+    assert got == {"b": 3, "d": 1, "e": 1, "g": 2}
+
+
+def test_recordings_are_linked_by_phone(spark):
+    nodes = spark.createDataFrame([("9876543210", "P1"), ("9876543210", "P1"), ("9123456780", "P2"), (None, "P3")],
+                                  "phone string, person_id string")
+    rec = spark.createDataFrame([("a", "+91 98765 43210"), ("b", None), ("c", "9000000000")],
+                                "submission_key string, phone string")
+    got = sorted(map(tuple, AO.link_recordings_to_persons(rec, nodes).collect()))
+    assert got == [("a", "9876543210", "P1"), ("b", None, None), ("c", "9000000000", None)]

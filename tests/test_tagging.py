@@ -90,3 +90,16 @@ def test_classify_calls_each_distinct_request_once(spark):
     assert {out[f"P{i}"] for i in range(0, 30, 3)} == {"data"}
     assert {out[f"P{i}"] for i in range(1, 30, 3)} == {"web dev"}
     assert {out[f"P{i}"] for i in range(2, 30, 3)} == {"automation-heavy"}
+
+
+def test_failed_calls_are_tried_again(spark):
+    calls = []
+
+    def fails_once(request):
+        calls.append(request)
+        if calls.count(request) == 1:
+            raise TimeoutError("made up")
+        return "{}"
+
+    requests = spark.createDataFrame([("a",), ("b",)], "request string")
+    assert [r["error"] for r in G.call_model(requests, fails_once).collect()] == [None, None]
