@@ -66,9 +66,14 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
     return reader.csv(path)
 
 
-def malformed_lines(rows: DataFrame) -> DataFrame:
-    """Text of the lines that :func:`read_csv` could not fit to its columns."""
-    return rows.where(F.col(CORRUPT_COLUMN).isNotNull())
+def write_malformed(rows: DataFrame, path: str) -> WriteReport:
+    """Write the lines that :func:`read_csv` could not fit to its columns as JSON
+    lines, their text as ``line``, and report their number."""
+    bad = rows.where(F.col(CORRUPT_COLUMN).isNotNull()).withColumnRenamed(CORRUPT_COLUMN, "line")
+    bad.write.mode("errorifexists").json(path)
+    count = rows.sparkSession.read.text(path).count()
+    log.info("%d malformed lines in %s", count, path)
+    return WriteReport(path, count)
 
 
 def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str],

@@ -46,3 +46,11 @@ def test_json_array_many_lines_odd_values(spark):
     assert [r["pos"] for r in got] == list(range(700))
     assert [(r["person_id"], r["name"], r["skills"], r["skill_category"]) for r in got] == [
         (d["person_id"], d["name"], d["skills"], d["skill_category"]) for d in items]
+
+
+def test_malformed_csv_lines_are_reported(spark, tmp_path):
+    # Made-up text whose second line has a field too many.
+    (tmp_path / "rows.csv").write_text("a,b\n1,2\n3,4,5\n")
+    rows = files.read_csv(spark, str(tmp_path / "rows.csv"), ["a", "b"], report_malformed=True)
+    assert files.write_malformed(rows, str(tmp_path / "bad")).rows == 1
+    assert spark.read.json(str(tmp_path / "bad")).first()["line"] == "3,4,5"
