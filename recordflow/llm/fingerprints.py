@@ -148,10 +148,9 @@ def near_copies(docs: DataFrame, similarity: float = near_dedup.SIMILARITY) -> D
                      pa.array(as_text(signatures(part.column("text"))), pa.string())],
                     names=["node", "doc_id", "n_shingles", "set_id", "signature"])
 
-    def bands(classes: DataFrame, longer: bool) -> DataFrame:
-        digits = BAND_DIGITS * 3 // 2 if longer else BAND_DIGITS
+    def bands(classes: DataFrame) -> DataFrame:
         keys = F.transform(F.sequence(F.lit(0), F.lit(4 * HASHES // BAND_DIGITS - 1)), lambda i: F.xxhash64(
-            i, F.substring("signature", i * BAND_DIGITS + 1, F.lit(digits))))
+            i, F.substring("signature", i * BAND_DIGITS + 1, F.lit(BAND_DIGITS))))
         return classes.select("set_id", F.explode(keys).alias("key"))
 
     return near_dedup.group_copies(docs, keyed, "signature string", bands, similarity).drop("node")

@@ -8,13 +8,18 @@ are computed. At a similarity of 0.75 two documents share no key with
 probability 0.0001, and far less often above it.
 
 Documents with equal sets are one class from the start, so exact copies meet in
-an aggregation and never in a join. Classes that share a key are compared with
-leaders of that key, not with each other, and every such pair is confirmed on
-the full sets. The first leader is the class that shares most keys, which in a
-group of edited copies is the one nearest to their original. What is still apart
-then is compared with :data:`MORE_LEADERS` leaders of longer keys, which split
-large groups into parts that are more alike. Every step is a shuffle whose hot
-keys are pre-aggregated or can be split.
+an aggregation and never in a join. Classes that share a key are first compared with
+the key's leader, the class that shares most keys, which in a group of edited
+copies is the one nearest to their original. Every link is confirmed on the full
+sets.
+
+Classes that share a key and are still apart then are compared by a prefix filter,
+which loses no pair. With all shingles in one fixed order, two sets that are
+similar enough have their first common shingle among the first quarter or so of
+both, and enough shingles after it. Shingles that few sets have come first, so a
+passage that many otherwise different texts share makes no pairs. Every step is a
+shuffle whose hot keys are pre-aggregated or dealt in blocks of about
+:data:`BLOCK_ROWS` rows.
 """
 
 from __future__ import annotations
@@ -33,9 +38,11 @@ from recordflow.sources.scratch import materialize
 SIMILARITY = 0.75
 BANDS = 12
 BAND_HASHES = 2
-MORE_LEADERS = 8
+BUCKET_BITS = 18
+BLOCK_ROWS = 2000
 
 _SIGNED = "node bigint, doc_id bigint, n_shingles bigint, set_id binary, "
+_MEMBER = ("set_id", "root", "size", "at")
 
 
 def _longs(values: np.ndarray) -> pa.Array:
@@ -94,12 +101,9 @@ def _texts(docs: DataFrame) -> DataFrame:
                        F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
-def _table_keys(classes: DataFrame, longer: bool) -> DataFrame:
-    """``set_id, key`` for every pair of a class's left and right bands. A
-    ``longer`` key has the next left band too."""
-    after = F.get("lefts", (F.col("at") + 1) % BANDS)
-    return (classes.select("set_id", "lefts", F.posexplode("lefts").alias("at", "left"), "rights")
-            .select("set_id", F.xxhash64("left", after).alias("left") if longer else "left", "rights")
+def _table_keys(classes: DataFrame) -> DataFrame:
+    """``set_id, key`` for every pair of a class's left and right bands."""
+    return (classes.select("set_id", F.explode("lefts").alias("left"), "rights")
             .select("set_id", "left", F.explode("rights").alias("right"))
             .select("set_id", F.xxhash64("left", "right").alias("key")))
 
@@ -120,47 +124,136 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -
             .where(common * 100 >= union * round(similarity * 100)).select("src", "dst"))
 
 
-def _pairs_with_leaders(members: DataFrame, orders: list[Column]) -> DataFrame:
-    """Each member of a key with the key's leaders, the members with the highest
-    value of each of ``orders``, where they are not known to be connected."""
-    leaders = materialize(members.groupBy("key").agg(F.array_distinct(F.array(*(
-        F.max_by(F.struct("set_id", "root"), F.struct(order, "set_id")) for order in orders)))
-        .alias("leaders")), "leaders")
-    return (members.join(leaders, "key").select("set_id", "root", F.explode("leaders").alias("leader"))
-            .where(F.col("root") != F.col("leader.root"))
-            .select(F.greatest("set_id", "leader.set_id").alias("src"),
-                    F.least("set_id", "leader.set_id").alias("dst")).distinct())
-
-
-def link_classes(classes: DataFrame, keys: Callable[[DataFrame, bool], DataFrame], members: DataFrame,
-                 sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def _pairs_with_leader(members: DataFrame) -> DataFrame:
+    """Each member of a key with the key's leader, the member with the widest reach."""
+    leaders = materialize(members.groupBy("key").agg(
+        F.max_by("set_id", F.struct("reach", "set_id")).alias("leader")), "leaders")
+    return (members.join(leaders, "key").where(F.col("set_id") != F.col("leader"))
+            .select(F.greatest("set_id", "leader").alias("src"), F.least("set_id", "leader").alias("dst"))
+            .distinct())
+
+
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``set_id, root`` of all classes that share a key with a class of another root."""
+    rooted = materialize(members.select("key", "set_id").join(roots, "set_id", "left")
+                         .withColumn("root", F.coalesce("root", "set_id")), "rooted_members")
+    split = materialize(rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                        .where("low != high").select("key"), "split_keys")
+    return materialize(rooted.join(split, "key").select("set_id", "root").distinct(), "apart")
+
+
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and the offsets of each list."""
+    return (column.flatten().to_numpy(zero_copy_only=False).view(np.uint64),
+            np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False)))))
+
+
+def _bucket_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all ``sets`` fall in each bucket of their hashes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+        for batch in batches:
+            totals += np.bincount(_bucket(_hashes(batch.column(0))[0]), minlength=len(totals))
+        found = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], names=["bucket", "n"])
+
+    found = (sets.select("shingles").mapInArrow(count, "bucket bigint, n bigint")
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    out = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+    out[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The first shingles of each set, rare ones first: ``shingle, at`` (from 1),
+    ``set_id, root, size`` and ``short``, whether the shingle is also in the
+    shorter prefix that is enough to meet sets of at least the same size."""
+    shared = sets.sparkSession.sparkContext.broadcast(_bucket_counts(sets))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shared.value
+        for batch in batches:
+            hashes, bounds = _hashes(batch.column("shingles"))
+            sizes = np.diff(bounds)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            hashes = hashes[np.lexsort((hashes, counts[_bucket(hashes)], owner))]
+            at = np.arange(len(hashes)) - bounds[owner] + 1
+            size = sizes[owner]
+            # Sets that are alike share at least so many shingles (rounded up).
+            least = -(-percent * size // 100)
+            least_of_larger = -(-2 * percent * size // (100 + percent))
+            kept = np.flatnonzero(at <= size - least + 1)
+            rows = pa.array(owner[kept])
+            yield pa.RecordBatch.from_arrays(
+                [_longs(hashes[kept]), pa.array(at[kept]), batch.column("set_id").take(rows),
+                 batch.column("root").take(rows), pa.array(size[kept]),
+                 pa.array((at <= size - least_of_larger + 1)[kept])],
+                names=["shingle", "at", "set_id", "root", "size", "short"])
+
+    return sets.select("set_id", "root", "shingles").mapInArrow(
+        cut, "shingle bigint, at bigint, set_id binary, root binary, size bigint, short boolean")
+
+
+def pairs_apart(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``src, dst`` for every two ``sets`` (``set_id, root, shingles``) of different
+    roots that can be similar enough; see the module notes."""
+    percent = round(similarity * 100)
+    rows = materialize(_prefixes(sets, percent), "prefixes")
+    by_root = rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
+    split = materialize(by_root.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("roots"), F.max_by("root", F.struct("n", "root")).alias("main"),
+        F.ceil(F.sum("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+        .where("roots > 1").drop("roots"), "split_shingles")
+    rows = materialize(rows.join(split, "shingle").withColumn("main", F.col("root") == F.col("main"))
+                       .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")),
+                       "split_prefixes")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # Members of a shingle's main root meet only the others: most of them are
+    # connected already.
+    meets = F.explode(F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+    smaller = (rows.where("short").withColumn("other_block", every)
+               .select("shingle", "main", "block", "other_block", *(F.col(c).alias(f"a_{c}") for c in _MEMBER)))
+    larger = (rows.withColumnRenamed("block", "other_block").withColumn("block", every)
+              .select("shingle", meets.alias("main"), "block", "other_block",
+                      *(F.col(c).alias(f"b_{c}") for c in _MEMBER)))
+    # What two sets can still share from their first common shingle on.
+    most = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at")) + 1
+    return (smaller.join(larger, ["shingle", "main", "block", "other_block"])
+            .where((F.col("a_root") != F.col("b_root"))
+                   & (F.struct("a_size", "a_set_id") < F.struct("b_size", "b_set_id"))
+                   & (most * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent))
+            .select(F.greatest("a_set_id", "b_set_id").alias("src"), F.least("a_set_id", "b_set_id").alias("dst"))
+            .distinct())
+
+
+def link_classes(members: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``node, root`` for every class with a link; see the module notes."""
     reach = members.groupBy("set_id").agg(F.sum("sharers").alias("reach"))
-    central = members.join(reach, "set_id").withColumn("root", F.col("set_id"))
-    pairs = materialize(_pairs_with_leaders(central, [F.col("reach")]), "candidate_pairs")
+    pairs = materialize(_pairs_with_leader(members.join(reach, "set_id")), "candidate_pairs")
     links = materialize(confirm(pairs, sets, similarity), "links")
     roots = materialize(connected_components(links), "class_roots").withColumnRenamed("node", "set_id")
-    apart = materialize(shared_keys(keys(classes, True)).join(roots, "set_id", "left")
-                        .withColumn("root", F.coalesce("root", "set_id")), "apart")
-    pairs = materialize(_pairs_with_leaders(
-        apart, [F.xxhash64("set_id", F.lit(turn)) for turn in range(MORE_LEADERS)]), "candidate_pairs")
+    apart = _apart(members, roots).join(sets, "set_id")
+    pairs = materialize(pairs_apart(apart, similarity), "candidate_pairs")
     return connected_components(links.unionByName(confirm(pairs, sets, similarity)))
 
 
 def group_copies(docs: DataFrame, sign: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                 signature: str, keys: Callable[[DataFrame, bool], DataFrame],
+                 signature: str, keys: Callable[[DataFrame], DataFrame],
                  similarity: float = SIMILARITY) -> DataFrame:
     """:func:`near_duplicates` and ``node``, with other candidates: ``sign`` adds the columns
     ``signature`` to each text's set id, and ``keys`` makes ``set_id, key`` rows
-    of them, with longer keys where its second argument is true. Classes that
-    share a key are compared."""
+    of them. Classes that share a key are compared."""
     signed = materialize(_texts(docs).mapInArrow(sign, _SIGNED + signature), "signatures")
     extra = [c for c in signed.columns if c not in ("node", "doc_id", "n_shingles", "set_id")]
     classes = materialize(
         signed.where("n_shingles > 0").groupBy("set_id")
         .agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"),
              *(F.first(c).alias(c) for c in extra)), "classes")
-    members = shared_keys(keys(classes, False))
+    members = shared_keys(keys(classes))
     compared = materialize(classes.join(members.select("set_id").distinct(), "set_id", "left_semi"),
                            "compared_classes")
     needed = compared.select("node", F.col("set_id").alias("wanted"))
@@ -169,7 +262,7 @@ def group_copies(docs: DataFrame, sign: Callable[[Iterator[pa.RecordBatch]], Ite
         .select("text").mapInArrow(_full_sets, "set_id binary, shingles array<bigint>")
         .join(needed, F.col("set_id") == F.col("wanted"), "left_semi")
         .dropDuplicates(["set_id"]), "full_sets")
-    roots = link_classes(compared, keys, members, sets, similarity).withColumnRenamed("node", "set_id")
+    roots = link_classes(members, sets, similarity).withColumnRenamed("node", "set_id")
     rooted = materialize(classes.select("set_id", "first_id").join(roots, "set_id", "left")
                          .withColumn("root", F.coalesce("root", "set_id")), "rooted_classes")
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("lowest"))

@@ -58,6 +58,20 @@ def test_a_chain_of_small_edits_is_one_group(spark):
     check(spark, rows)
 
 
+def test_copies_in_a_large_group_with_a_shared_passage(spark):
+    """Every two texts share a passage, which is too short to make them alike; only
+    the two texts of a pair also share the few words that lift them over the bound."""
+    rng = random.Random(11)
+    passage = sentence(rng, 300)
+    rows = []
+    for _ in range(120):
+        common = sentence(rng, 8, "pair")
+        for _ in range(2):
+            rows.append((len(rows) * 7 % 1009, f"{passage} {common} {sentence(rng, 48, 'own')}", None, None, None))
+    assert len({lowest for _, lowest in expected(rows).values()}) == 120
+    check(spark, rows)
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     found = near_dedup.near_duplicates(odd_documents)
     assert found.count() == odd_documents.count()
