@@ -24,7 +24,7 @@ from recordflow.llm import shingles
 from recordflow.sources.scratch import materialize
 
 BUCKETS = 1 << 15
-LEAST_SHARE = 0.01
+LEAST_RECORDS = 5
 TEMPER = 4.0  # neighbouring trigrams repeat each other's evidence
 HOST_STRENGTH = 20.0
 TRUST_OF_DECLARATION = 0.9
@@ -68,7 +68,7 @@ def trigram_counts(records: DataFrame, languages: list[str]) -> np.ndarray:
                 owner = np.full(len(grams) + 1, -1)
                 for i in np.flatnonzero(declared >= 0):
                     owner[begins[i]:ends[i]] = declared[i]
-                for i in range(len(languages)):
+                for i in np.unique(declared[declared >= 0]):
                     totals[i] += np.bincount(grams[owner[:-1] == i], minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(languages, pa.string()), pa.array(list(totals), pa.list_(pa.int64()))],
@@ -139,12 +139,13 @@ def host_priors(records: DataFrame, languages: list[str]) -> DataFrame:
 
 
 def identify(records: DataFrame, text: Column, declared: Column, host: Column,
-             suffix: Column | None = None, least_share: float = LEAST_SHARE,
+             suffix: Column | None = None, least_records: int = LEAST_RECORDS,
              least_probability: float = LEAST_PROBABILITY) -> DataFrame:
     """``record`` (the row of ``records`` as a struct), ``language``,
     ``probability`` and ``kept``.
 
-    The languages are those that at least ``least_share`` of all records declare.
+    The languages are those that at least ``least_records`` records declare, or
+    one in a hundred where that is fewer.
     ``kept`` is false for a text that fits none, or none with at least
     ``least_probability``. Null evidence says nothing; a null or empty text has the
     language that the other evidence makes likeliest, with its probability. If no
@@ -155,7 +156,7 @@ def identify(records: DataFrame, text: Column, declared: Column, host: Column,
         host.alias("host"), (F.lit(None).cast("string") if suffix is None else suffix).alias("suffix"))
     known = materialize(rows.where("declared is not null").groupBy("declared").count(), "declared_languages")
     total = known.agg(F.sum("count")).first()[0] or 0
-    languages = [r["declared"] for r in known.where(F.col("count") >= least_share * total)
+    languages = [r["declared"] for r in known.where(F.col("count") >= min(least_records, total / 100))
                  .orderBy("declared").collect()]
     priors = materialize(host_priors(rows, languages), "host_priors")
     weighed = text_evidence(rows, trigram_counts(rows, languages)).alias("r")
@@ -163,9 +164,10 @@ def identify(records: DataFrame, text: Column, declared: Column, host: Column,
                           & F.col("r.suffix").eqNullSafe(F.col("p.suffix")))
     # A declaration is right with TRUST_OF_DECLARATION, or names any other language.
     wrong = (1 - TRUST_OF_DECLARATION) / max(len(languages) - 1, 1)
+    unknown = ~F.coalesce(F.col("declared").isin(languages), F.lit(False))
     logs = []
     for i, language in enumerate(languages):
-        said = (F.when(~F.coalesce(F.col("declared").isin(languages), F.lit(False)), 0.0)
+        said = (F.when(unknown, 0.0)
                 .when(F.col("declared") == language, float(np.log(TRUST_OF_DECLARATION)))
                 .otherwise(float(np.log(max(wrong, 1e-9)))))
         logs.append(F.get("evidence", F.lit(i)) + said + F.log(F.get("prior", F.lit(i))))

@@ -42,6 +42,14 @@ def test_an_empty_text_leans_on_its_host(spark):
     assert {r["record"]["doc_id"]: r["language"] for r in found} == {1000: "bb", 1001: "aa"}
 
 
+def test_a_rare_language_is_known_by_its_few_records(spark):
+    rng = random.Random(12)
+    rows = [(i, text(rng, lang), lang, "host", None) for i in range(600) for lang in ("aa", "bb")]
+    rows += [(1000 + i, text(rng, "cc", 100), "cc" if i < 8 else None, "host", None) for i in range(10)]
+    found = identify(spark.createDataFrame(rows, DOCUMENTS)).where("record.doc_id >= 1000").collect()
+    assert [(r["language"], r["kept"]) for r in found] == [("cc", True)] * 10
+
+
 def test_odd_rows(odd_documents, no_documents):
     found = identify(odd_documents)
     assert found.count() == odd_documents.count()
