@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,8 @@ from recordflow.llm import shingles
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 MOST_TOKENS = 16
-SAMPLE_PASSAGES = 1500
+PASSAGES_OF_KIND = 300
+PLAIN_PASSAGES = 1500
 FEATURES = 1 << 13
 EPOCHS = 12
 
@@ -270,20 +271,40 @@ def _with_triggers(texts: pa.Array) -> np.ndarray:
     return np.flatnonzero(np.diff(np.searchsorted(hits, bounds)))
 
 
-def sample_passages(docs: DataFrame, most: int = SAMPLE_PASSAGES) -> list[str]:
-    """At most ``most`` distinct passages from all texts, fixed by a hash."""
+def _matched(passage: str) -> set[str]:
+    """Kinds that the patterns find in a passage, or an empty name for none."""
+    kinds = {span.kind for span in base_spans(passage)}
+    return kinds | ({"secret"} if _SECRET.search(passage) else set()) or {""}
+
+
+def sample_passages(docs: DataFrame, of_kind: int = PASSAGES_OF_KIND, plain: int = PLAIN_PASSAGES) -> list[str]:
+    """Distinct passages from all texts, fixed by a hash: for each kind at most
+    ``of_kind`` in which the patterns find it, however rare it is, and at most
+    ``plain`` in which they find nothing. Each task sends no more than that."""
+    most = dict.fromkeys(KINDS, of_kind) | {"": plain}
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn: dict[str, set[tuple[int, str]]] = {kind: set() for kind in most}
         for batch in batches:
             for part in shingles.text_slices(batch):
                 texts = part.column("text")
-                some = [text[a:b] for text in texts.take(pa.array(_with_triggers(texts))).to_pylist()
-                        for a, b in passages(text)]
-                yield pa.RecordBatch.from_arrays([pa.array(some, pa.string())], names=["passage"])
-
-    rows = (docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(cut, "passage string")
-            .groupBy("passage").agg(F.first(F.xxhash64("passage")).alias("draw"))
-            .orderBy("draw", "passage").limit(most).collect())
-    return [row["passage"] for row in rows]
+                for text in texts.take(pa.array(_with_triggers(texts))).to_pylist():
+                    for a, b in passages(text):
+                        for kind in _matched(text[a:b]):
+                            drawn[kind].add((zlib.crc32(text[a:b].encode()), text[a:b]))
+                            if len(drawn[kind]) > 2 * most[kind]:
+                                drawn[kind] = set(sorted(drawn[kind])[:most[kind]])
+        rows = [(kind, *row) for kind, held in drawn.items() for row in sorted(held)[:most[kind]]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([row[i] for row in rows], kept) for i, kept in enumerate((pa.string(), pa.int64(), pa.string()))],
+            names=["kind", "draw", "passage"])
+
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("draw", "passage"))
+    rows = (docs.select(F.coalesce("text", F.lit("")).alias("text"))
+            .mapInArrow(cut, "kind string, draw bigint, passage string").distinct().withColumn("place", place)
+            .where(F.col("place") <= F.when(F.col("kind") == "", plain).otherwise(of_kind))
+            .select("draw", "passage").distinct().collect())
+    return [row["passage"] for row in sorted(rows)]
 
 
 def find_personal_data(docs: DataFrame, weights: np.ndarray | None = None) -> DataFrame:

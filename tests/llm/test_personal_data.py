@@ -65,3 +65,13 @@ def test_the_field_adds_mistyped_cards_and_leaves_plain_numbers(spark, odd_docum
                      4: None, 5: "é 😀 <email>"}
     assert personal_data.find_personal_data(odd_documents).count() == odd_documents.count()
     assert personal_data.find_personal_data(no_documents).isEmpty()
+
+
+def test_rare_kinds_are_in_the_sample(spark):
+    """The credentials and the card are made up."""
+    rare = [f'password = "{i:032x}"' for i in range(9)] + ["card 4111 1111 1111 1111"]
+    texts = [f"sold in {1000 + i} pieces" for i in range(4000)] + rare
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCUMENTS)
+    sample = personal_data.sample_passages(docs)
+    assert set(rare) <= set(sample)
+    assert len(sample) == 1500 + len(rare)
