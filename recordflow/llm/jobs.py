@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import (fingerprints, language_id, mixing, near_dedup, packing, personal_data,
-                            quality, sharding, toxicity, url_rules)
+                            quality, repeats, sharding, toxicity, url_rules)
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"),
              ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -45,6 +45,12 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(read(spark, folder, "documents"))
 
 
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier."""
+    return repeats.remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def tokenizer_path() -> str:
     """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
