@@ -20,6 +20,7 @@ from recordflow.operators import audits as A
 from recordflow.operators import conform as K
 from recordflow.operators import master as M
 from recordflow.operators import resolve as R
+from recordflow.operators import review
 from recordflow.plans.merge import MergeJob, merge_job
 from recordflow.sources import tables as T
 from recordflow.sources.files import NULL_TOKENS, read_csv_export, write_json_records
@@ -353,6 +354,18 @@ def person_phones(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("phone").eqNullSafe(F.col("master_phone")).alias("is_master")))
 
 
+def flag_wrong_merges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persons whose rows carry clashing names, and the key that probably joined
+    them."""
+    job = _job(spark, base_dir)
+    return review.flag_wrong_merges(job.nodes.join(job.assigned.select("ord", "person_id"), "ord"))
+
+
+def suggest_missed_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Worker and contact persons that are probably one human."""
+    return review.suggest_missed_links(_job(spark, base_dir).persons)
+
+
 def merge_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return _job(spark, base_dir).summary()
 
