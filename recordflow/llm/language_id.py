@@ -3,10 +3,10 @@
 Each record brings up to four kinds of evidence: its text, the language its
 markup declares, the suffix of its address, and its host. The text's likelihood
 comes from byte trigrams hashed into :data:`BUCKETS`, counted per declared
-language over all records. Declarations and suffixes count as much as they agree
-with the texts elsewhere. Host priors are counted by host and smoothed towards
-those of the host's suffix, and these towards all records, so a host with few
-records leans on its surroundings. A text that no known language explains better
+language over all records. A declaration is taken to be right in
+:data:`TRUST_OF_DECLARATION` of all cases. Host priors are counted by host and
+smoothed towards those of the host's suffix, and these towards all records, so a
+host with few records leans on its surroundings. A text that no known language explains better
 than evenly spread trigrams is of no language.
 """
 
@@ -86,56 +86,87 @@ def trigram_counts(records: DataFrame, languages: list[str]) -> np.ndarray:
     return out
 
 
-def text_evidence(records: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``records`` with ``evidence``: the log-likelihood of each text under every
-    language, and last under none."""
-    rates = np.log((counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * BUCKETS))
-    table = np.vstack([rates, np.full(BUCKETS, -np.log(BUCKETS))]).T.astype(np.float32)
-    shared = records.sparkSession.sparkContext.broadcast(np.ascontiguousarray(table))
-    schema = T.StructType([*records.schema.fields, T.StructField("evidence", T.ArrayType(T.DoubleType()))])
+def language_codes(records: DataFrame) -> list[str]:
+    """The codes of all languages that Java knows, a few hundred. Whatever else
+    records declare is no language, so that their number has a bound."""
+    locale = records.sparkSession._jvm.java.util.Locale
+    return sorted({*locale.getISOLanguages(), *(known.getLanguage() for known in locale.getAvailableLocales())} - {""})
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = shared.value
-        for batch in batches:
-            for part in shingles.text_slices(batch):
-                grams, bounds = _trigrams(part.column("text"))
-                sums = np.zeros((part.num_rows, logs.shape[1]))
-                begins, ends = _ranges(bounds)
-                for i in np.flatnonzero(ends > begins):
-                    own = np.bincount(grams[begins[i]:ends[i]], minlength=BUCKETS) \
-                        if ends[i] - begins[i] > BUCKETS else None
-                    sums[i] = own @ logs if own is not None else \
-                        logs[grams[begins[i]:ends[i]]].sum(axis=0, dtype=np.float64)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(list(sums / TEMPER), pa.list_(pa.float64()))],
-                    names=[*part.schema.names, "evidence"])
 
-    return records.mapInArrow(weigh, schema)
+def host_counts(records: DataFrame) -> DataFrame:
+    """``suffix, host, own, above``: how many records of the host, and of all hosts with
+    its suffix, declare each language (``language, n``), for every host."""
+    counts = materialize(records.groupBy("suffix", "host", "language").agg(F.count(F.lit(1)).alias("n")),
+                         "host_languages")
+    listed = lambda column: F.collect_list(F.when(F.col("language") >= 0, F.struct("language", "n"))).alias(column)
+    suffixes = (counts.groupBy("suffix", "language").agg(F.sum("n").alias("n"))
+                .groupBy(F.col("suffix").alias("of")).agg(listed("above")))
+    return (counts.groupBy("suffix", "host").agg(listed("own"))
+            .join(suffixes, F.col("suffix").eqNullSafe(F.col("of"))).drop("of"))
 
 
-def _counts_of(languages: list[str]) -> list[Column]:
-    return [F.count(F.lit(1)).alias("records"),
-            *(F.count_if(F.col("declared") == language).alias(f"n{i}") for i, language in enumerate(languages))]
+def _dense(column: pa.Array, languages: int) -> np.ndarray:
+    """Lists of ``language, n`` as one row of counts each."""
+    out = np.zeros((len(column), languages))
+    row = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy())
+    language, n = column.flatten().flatten()
+    out[row, language.to_numpy()] = n.to_numpy()
+    return out
+
 
+def _fuse(evidence: np.ndarray, declared: np.ndarray, own: np.ndarray, above: np.ndarray,
+          everywhere: np.ndarray) -> np.ndarray:
+    """Log-probabilities up to a constant of every language and, last, of none.
+    ``declared`` is -1 where no language is declared. A record's own declaration is
+    taken out of the counts of its host, so that it speaks once."""
+    languages = len(everywhere)
+    said = np.flatnonzero(declared >= 0)
+    for counts in (own, above):
+        counts[said, declared[said]] -= 1
+    prior = everywhere
+    for counts in (above, own):
+        prior = (counts + HOST_STRENGTH * prior) / (counts.sum(axis=1, keepdims=True) + HOST_STRENGTH)
+    # A declaration is right with TRUST_OF_DECLARATION, or names any other language.
+    trust = np.zeros((len(declared), languages))
+    trust[said] = np.log(max((1 - TRUST_OF_DECLARATION) / max(languages - 1, 1), 1e-9))
+    trust[said, declared[said]] = np.log(TRUST_OF_DECLARATION)
+    return np.column_stack((evidence[:, :-1] + np.log(prior) + trust, evidence[:, -1] + np.log(1e-3)))
 
-def host_priors(records: DataFrame, languages: list[str]) -> DataFrame:
-    """``suffix, host, prior``: for every host the expected share of each
-    language, smoothed towards its suffix and all records."""
-    numbers = [f"n{i}" for i in range(len(languages))]
-    hosts = materialize(records.groupBy("suffix", "host").agg(*_counts_of(languages)), "host_languages")
-    overall = [n or 0 for n in hosts.agg(F.sum("records"), *(F.sum(n) for n in numbers)).first()[1:]]
-    total = sum(overall)
-    suffixes = hosts.groupBy("suffix").agg(*(F.sum(n).alias(n) for n in ("records", *numbers)))
 
-    def smoothed(above: list[Column]) -> list[Column]:
-        known = sum((F.col(n) for n in numbers), F.lit(0))
-        return [(F.col(n) + HOST_STRENGTH * a) / (known + HOST_STRENGTH) for n, a in zip(numbers, above)]
+def _judge(records: DataFrame, languages: list[str], counts: np.ndarray, everywhere: np.ndarray):
+    """A function of text, declared language and host counts that returns the likeliest
+    language and its probability. Only these columns go to Python, and once."""
+    rates = np.log((counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * BUCKETS))
+    table = np.vstack([rates, np.full(BUCKETS, -np.log(BUCKETS))]).T.astype(np.float32)
+    shared = records.sparkSession.sparkContext.broadcast(np.ascontiguousarray(table))
+    names = pa.array([*languages, UNKNOWN])
 
-    everywhere = [F.lit((n + 1) / (total + len(languages))) for n in overall]
-    suffixes = suffixes.select(F.col("suffix").alias("of"), F.array(*smoothed(everywhere)).cast("array<double>").alias("above"))
-    own = smoothed([F.get("above", F.lit(i)) for i in range(len(languages))])
-    return (hosts.join(suffixes, F.col("suffix").eqNullSafe(F.col("of")))
-            .select("suffix", "host", F.array(*own).cast("array<double>").alias("prior")))
+    def weigh(texts: pa.Array) -> np.ndarray:
+        logs = shared.value
+        grams, bounds = _trigrams(texts)
+        sums = np.zeros((len(texts), logs.shape[1]))
+        begins, ends = _ranges(bounds)
+        for i in np.flatnonzero(ends > begins):
+            own = grams[begins[i]:ends[i]]
+            sums[i] = np.bincount(own, minlength=BUCKETS) @ logs if len(own) > BUCKETS else \
+                logs[own].sum(axis=0, dtype=np.float64)
+        return sums / TEMPER
+
+    @F.arrow_udf("struct<language: string, probability: double>")
+    def judge(text: pa.Array, language: pa.Array, own: pa.Array, above: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([text, language, own, above], names=["text", "language", "own", "above"])
+        parts = []
+        for part in shingles.text_slices(rows):
+            logs = _fuse(weigh(part.column("text")), part.column("language").to_numpy(),
+                         _dense(part.column("own"), len(languages)), _dense(part.column("above"), len(languages)),
+                         everywhere)
+            best = logs.argmax(axis=1)
+            share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+            parts.append(pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(share)],
+                                                    names=["language", "probability"]))
+        return pa.concat_arrays(parts)
+
+    return judge
 
 
 def identify(records: DataFrame, text: Column, declared: Column, host: Column,
@@ -145,37 +176,27 @@ def identify(records: DataFrame, text: Column, declared: Column, host: Column,
     ``probability`` and ``kept``.
 
     The languages are those that at least ``least_records`` records declare, or
-    one in a hundred where that is fewer.
+    one in a hundred where that is fewer. A declaration counts by its language code, as
+    ``en`` in ``en-GB``; one without a known code is as good as none.
     ``kept`` is false for a text that fits none, or none with at least
     ``least_probability``. Null evidence says nothing; a null or empty text has the
     language that the other evidence makes likeliest, with its probability. If no
     record declares a language, none is known and no record is kept."""
+    code = F.regexp_extract(F.lower(F.trim(declared)), "^([a-z]{2,3})([-_].*)?$", 1)
     rows = records.select(
         F.struct(*(records[c] for c in records.columns)).alias("record"),
-        F.coalesce(text, F.lit("")).alias("text"), F.lower(declared).alias("declared"),
+        F.coalesce(text, F.lit("")).alias("text"), F.when(code.isin(language_codes(records)), code).alias("declared"),
         host.alias("host"), (F.lit(None).cast("string") if suffix is None else suffix).alias("suffix"))
     known = materialize(rows.where("declared is not null").groupBy("declared").count(), "declared_languages")
-    total = known.agg(F.sum("count")).first()[0] or 0
-    languages = [r["declared"] for r in known.where(F.col("count") >= min(least_records, total / 100))
-                 .orderBy("declared").collect()]
-    priors = materialize(host_priors(rows, languages), "host_priors")
-    weighed = text_evidence(rows, trigram_counts(rows, languages)).alias("r")
-    joined = weighed.join(priors.alias("p"), F.col("r.host").eqNullSafe(F.col("p.host"))
-                          & F.col("r.suffix").eqNullSafe(F.col("p.suffix")))
-    # A declaration is right with TRUST_OF_DECLARATION, or names any other language.
-    wrong = (1 - TRUST_OF_DECLARATION) / max(len(languages) - 1, 1)
-    unknown = ~F.coalesce(F.col("declared").isin(languages), F.lit(False))
-    logs = []
-    for i, language in enumerate(languages):
-        said = (F.when(unknown, 0.0)
-                .when(F.col("declared") == language, float(np.log(TRUST_OF_DECLARATION)))
-                .otherwise(float(np.log(max(wrong, 1e-9)))))
-        logs.append(F.get("evidence", F.lit(i)) + said + F.log(F.get("prior", F.lit(i))))
-    none = F.get("evidence", F.lit(len(languages))) + float(np.log(1e-3))
-    scored = joined.select("record", F.array(*logs, none).alias("logs"))
-    most = F.array_max("logs")
-    share = F.aggregate("logs", F.lit(0.0), lambda total, x: total + F.exp(x - most))
-    names = F.array(*map(F.lit, [*languages, UNKNOWN]))
-    best = F.get(names, (F.array_position("logs", most) - 1).cast("int"))
-    return (scored.select("record", best.alias("language"), (1 / share).alias("probability"))
+    found = {r["declared"]: r["count"] for r in known.orderBy("declared").collect()}
+    languages = [c for c, n in found.items() if n >= min(least_records, sum(found.values()) / 100)]
+    number = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("declared")) - 1
+    rows = rows.withColumn("language", F.coalesce(number, F.lit(-1)).cast("int"))
+    everywhere = np.array([found[c] + 1.0 for c in languages])
+    judge = _judge(records, languages, trigram_counts(rows, languages), everywhere / max(everywhere.sum(), 1))
+    hosts = materialize(host_counts(rows), "host_counts").alias("h")
+    joined = rows.alias("r").join(hosts, F.col("r.host").eqNullSafe(F.col("h.host"))
+                                  & F.col("r.suffix").eqNullSafe(F.col("h.suffix")))
+    return (joined.select("record", judge("text", "language", "own", "above").alias("found"))
+            .select("record", "found.language", "found.probability")
             .withColumn("kept", (F.col("language") != UNKNOWN) & (F.col("probability") >= least_probability)))

@@ -8,11 +8,13 @@ spans of at most :data:`MOST_TOKENS` tokens then chooses boundaries and kinds
 together. Its weights are fitted to the patterns' own matches in a sample of
 passages, so it needs no labels.
 
-Only passages around digits and ``@`` are looked at; all texts are read whole.
+Only passages around digits, ``@`` and the names of credentials are looked at; all
+texts are read whole.
 """
 
 from __future__ import annotations
 
+import bisect
 import math
 import re
 import zlib
@@ -21,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,8 @@ PASSAGES_OF_KIND = 300
 PLAIN_PASSAGES = 1500
 FEATURES = 1 << 13
 EPOCHS = 12
+LONGEST = 96  # characters of a span that the field can find
+LEAST_SECRET = 32
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -40,7 +45,8 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r'\b(?:token|key|secret|password)\s{0,3}=\s{0,3}"([0-9a-z]{32,64})"', re.IGNORECASE)
-_NEAR_TRIGGER = re.compile(r"[0-9@]+")
+_NAMES = r"\b(?:token|key|secret|password)\b"
+_NEAR_TRIGGER = re.compile(rf"[0-9@]+|{_NAMES}", re.IGNORECASE)
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _TRIGGER_BYTE = np.zeros(256, dtype=bool)
 _TRIGGER_BYTE[[64, *range(48, 58)]] = True
@@ -104,23 +110,50 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
-def passages(text: str, margin: int = 24, most: int = 240) -> Iterator[tuple[int, int]]:
-    """Stretches of at most about ``most`` characters around digits and ``@``."""
-    start = end = None
+class Passage(NamedTuple):
+    """``text[begin:end]``, in which spans that start from ``first`` on and before
+    ``last`` are looked for."""
+
+    begin: int
+    end: int
+    first: int
+    last: int
+
+
+def _token_start(text: str, at: int) -> int:
+    """Where the word around ``at`` begins; a word longer than any span may be cut."""
+    start = at
+    while start > max(0, at - LONGEST) and text[start - 1].isalnum() and text[start:start + 1].isalnum():
+        start -= 1
+    return start if start > at - LONGEST else at
+
+
+def passages(text: str, margin: int = 24, most: int = 360) -> Iterator[Passage]:
+    """Stretches around digits, ``@`` and the names of credentials. Long ones are cut
+    between words into parts of about ``most`` characters, each seen with more than the
+    longest span on both sides, so every span lies whole in the part where it starts."""
+    def parts(begin: int, end: int) -> Iterator[Passage]:
+        first = begin
+        while first < end:
+            last = end if end - first <= most + margin else _token_start(text, first + most)
+            yield Passage(max(begin, first - LONGEST - margin), min(end, last + LONGEST + margin), first, last)
+            first = last
+
+    begin = end = None
     for match in _NEAR_TRIGGER.finditer(text):
-        if start is not None and (match.start() > end + margin or match.end() > start + most):
-            yield max(0, start - margin), min(len(text), end + margin)
-            start = None
-        start = match.start() if start is None else start
-        end = min(match.end(), start + most)
-    if start is not None:
-        yield max(0, start - margin), min(len(text), end + margin)
+        if begin is not None and match.start() - margin > end:
+            yield from parts(begin, end)
+            begin = None
+        begin = max(0, match.start() - margin) if begin is None else begin
+        end = min(len(text), match.end() + (margin if match.group()[0] in "0123456789@" else LONGEST + margin))
+    if begin is not None:
+        yield from parts(begin, end)
 
 
 def _token_shape(token: str) -> str:
     if token.isdigit():
         return f"d{min(len(token), 20)}"
-    if token.isalpha():
+    if token.isalpha() and len(token) < LEAST_SECRET:
         return "a"
     return token if not token.isalnum() else "x" if len(token) < 24 else "X"
 
@@ -134,7 +167,8 @@ class Candidates(NamedTuple):
 
 
 def candidates(text: str) -> Candidates:
-    """All spans of a passage that hold a digit or ``@`` and could be an entity."""
+    """All spans of a passage that hold a digit, ``@`` or a word as long as a credential
+    and could be an entity."""
     tokens = [m.span() for m in _TOKEN.finditer(text)]
     words = [text[s:e] for s, e in tokens]
     shapes = [_token_shape(w) for w in words]
@@ -155,7 +189,7 @@ def candidates(text: str) -> Candidates:
             shape += shapes[last]
             held.add(shapes[last][0])
             digits += sum("0" <= c <= "9" for c in words[last])
-            useful = useful or digits > 0 or words[last] == "@"
+            useful = useful or digits > 0 or words[last] == "@" or len(words[last]) >= LEAST_SECRET
             if not (useful and words[last].isalnum()):
                 continue
             end = tokens[last][1]
@@ -254,21 +288,32 @@ def all_spans(text: str, weights: np.ndarray) -> list[Span]:
     """Spans of the patterns, and those of the field that overlap none of them,
     by kind and then by start."""
     spans = base_spans(text)
-    taken = sorted((s.start, s.end) for s in spans)
-    for start, end in passages(text):
-        for span in decode(text[start:end], weights):
-            a, b = span.start + start, span.end + start
-            if all(b <= s or e <= a for s, e in taken):
-                spans.append(Span(span.kind, a, b, False))
-                taken.append((a, b))
+    # The patterns' spans as stretches that don't overlap, to look up by bisection.
+    starts, ends = [], []
+    for start, end in sorted((s.start, s.end) for s in spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    done = 0
+    for passage in passages(text):
+        for span in decode(text[passage.begin:passage.end], weights):
+            start, end = span.start + passage.begin, span.end + passage.begin
+            before = bisect.bisect_left(starts, end)
+            if (passage.first <= start < passage.last and start >= done
+                    and (not before or ends[before - 1] <= start)):
+                spans.append(Span(span.kind, start, end, False))
+                done = end
     return sorted(spans, key=lambda s: (KINDS.index(s.kind), s.start))
 
 
 def _with_triggers(texts: pa.Array) -> np.ndarray:
-    """Indexes of the texts that hold a digit or ``@``."""
+    """Indexes of the texts that hold a digit, ``@`` or the name of a credential."""
     raw, bounds = shingles.utf8_buffer(texts)
     hits = np.flatnonzero(_TRIGGER_BYTE[raw])
-    return np.flatnonzero(np.diff(np.searchsorted(hits, bounds)))
+    named = pc.match_substring_regex(texts, _NAMES, ignore_case=True).to_numpy(zero_copy_only=False)
+    return np.flatnonzero((np.diff(np.searchsorted(hits, bounds)) > 0) | named)
 
 
 def _matched(passage: str) -> set[str]:
@@ -289,7 +334,7 @@ def sample_passages(docs: DataFrame, of_kind: int = PASSAGES_OF_KIND, plain: int
             for part in shingles.text_slices(batch):
                 texts = part.column("text")
                 for text in texts.take(pa.array(_with_triggers(texts))).to_pylist():
-                    for a, b in passages(text):
+                    for a, b, *_ in passages(text):
                         for kind in _matched(text[a:b]):
                             drawn[kind].add((zlib.crc32(text[a:b].encode()), text[a:b]))
                             if len(drawn[kind]) > 2 * most[kind]:

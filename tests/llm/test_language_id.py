@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from recordflow.llm import language_id
 
 # Syllables of three invented languages.
-SYLLABLES = {"aa": ("ka", "to", "mi", "ru", "se"), "bb": ("sch", "ung", "ver", "ein", "ost"),
-             "cc": ("él", "ión", "qua", "ña", "dor")}
+SYLLABLES = {"aa": ("ka", "to", "mi", "ru", "se"), "ee": ("sch", "ung", "ver", "ein", "ost"),
+             "ii": ("él", "ión", "qua", "ña", "dor")}
 
 
 def text(rng: random.Random, language: str, words: int = 30) -> str:
@@ -22,8 +22,8 @@ def test_texts_outweigh_missing_and_wrong_declarations(spark):
     rng = random.Random(9)
     truth, rows = {}, []
     for i in range(900):
-        truth[i] = rng.choice("abc") * 2
-        said = rng.choices([truth[i], None, rng.choice("abc") * 2], [8, 1, 1])[0]
+        truth[i] = rng.choice("aei") * 2
+        said = rng.choices([truth[i], None, rng.choice("aei") * 2], [8, 1, 1])[0]
         rows.append((i, text(rng, truth[i]), said, "host" + truth[i][0], None))
     for i in range(900, 920):  # no language: evenly drawn characters
         rows.append((i, "".join(chr(rng.randrange(33, 0x2000)) for _ in range(300)), "aa", "hosta", None))
@@ -36,18 +36,32 @@ def test_texts_outweigh_missing_and_wrong_declarations(spark):
 
 def test_an_empty_text_leans_on_its_host(spark):
     rng = random.Random(10)
-    rows = [(i, text(rng, lang), lang, lang + ".host", None) for i in range(200) for lang in ("aa", "bb")]
-    rows += [(1000, "", None, "bb.host", None), (1001, None, None, "aa.host", None)]
+    rows = [(i, text(rng, lang), lang, lang + ".host", None) for i in range(200) for lang in ("aa", "ee")]
+    rows += [(1000, "", None, "ee.host", None), (1001, None, None, "aa.host", None)]
     found = identify(spark.createDataFrame(rows, DOCUMENTS)).where("record.doc_id >= 1000").collect()
-    assert {r["record"]["doc_id"]: r["language"] for r in found} == {1000: "bb", 1001: "aa"}
+    assert {r["record"]["doc_id"]: r["language"] for r in found} == {1000: "ee", 1001: "aa"}
 
 
 def test_a_rare_language_is_known_by_its_few_records(spark):
     rng = random.Random(12)
-    rows = [(i, text(rng, lang), lang, "host", None) for i in range(600) for lang in ("aa", "bb")]
-    rows += [(1000 + i, text(rng, "cc", 100), "cc" if i < 8 else None, "host", None) for i in range(10)]
+    rows = [(i, text(rng, lang), lang, "host", None) for i in range(600) for lang in ("aa", "ee")]
+    rows += [(1000 + i, text(rng, "ii", 100), "ii" if i < 8 else None, "host", None) for i in range(10)]
     found = identify(spark.createDataFrame(rows, DOCUMENTS)).where("record.doc_id >= 1000").collect()
-    assert [(r["language"], r["kept"]) for r in found] == [("cc", True)] * 10
+    assert [(r["language"], r["kept"]) for r in found] == [("ii", True)] * 10
+
+
+def test_junk_declarations_change_nothing(spark):
+    """Thousands of declared values that are no language, and codes with a region."""
+    rng = random.Random(13)
+    rows = [(i, text(rng, lang), said, "host", None) for i in range(300)
+            for lang, said in (("aa", "AA-dj"), ("ee", "ee_GH"))]
+    rows += [(1000 + i, text(rng, "ii", 100), "ii" if i < 8 else None, "host", None) for i in range(10)]
+    junk = [(2000 + i, text(rng, "aa", 8), f"junk{i // 5}" if i % 2 else "qq", "host", None) for i in range(5000)]
+    frame = identify(spark.createDataFrame(rows + junk, DOCUMENTS))
+    found = {r["record"]["doc_id"]: r["language"] for r in frame.collect() if r["record"]["doc_id"] >= 1000}
+    assert set(found.values()) == {"aa", "ii"}
+    assert [i for i, language in found.items() if language == "ii"] == list(range(1000, 1010))
+    assert len(frame._jdf.queryExecution().optimizedPlan().toString()) < 50_000
 
 
 def test_odd_rows(odd_documents, no_documents):

@@ -1,4 +1,6 @@
+import itertools
 import re
+import time
 
 import numpy as np
 from corpora import DOCUMENTS
@@ -67,6 +69,73 @@ def test_the_field_adds_mistyped_cards_and_leaves_plain_numbers(spark, odd_docum
     assert personal_data.find_personal_data(no_documents).isEmpty()
 
 
+def secrets(rng, letters: str, count: int) -> list[str]:
+    """Made-up credentials."""
+    return ["".join(rng.choice(list(letters), int(rng.integers(32, 65)))) for _ in range(count)]
+
+
+def field():
+    rng = np.random.default_rng(8)
+    quoted = [f'{name} = "{value}" is set' for name in ("password", "token", "key")
+              for value in secrets(rng, "0123456789abcdefghijklmnopqrstuvwxyz", 100)]
+    return personal_data.fit(samples() + quoted)
+
+
+def test_credentials_are_found_at_every_place():
+    """Whole, in a text full of numbers, and also when they hold letters only."""
+    weights, rng = field(), np.random.default_rng(9)
+    for value in [*secrets(rng, "0123456789abcdef", 3), "a1" * 32, *secrets(rng, "abcdefghijklmnopqrstuvwxyz", 3)]:
+        for before in range(0, 460, 7):
+            text = ("3 of 17 in 1999 or " * 40)[:before] + f' password = "{value}" and ' + "5 of 12 by 2001 or " * 20
+            start = text.index(value)
+            assert Span("secret", start, start + len(value), False) in personal_data.all_spans(text, weights)
+
+
+def test_time_grows_with_the_length_of_a_text():
+    weights = field()
+    line = "10.0.{}.{} sent 17 of 2048 bytes to user@example.com\n"
+    seconds = []
+    for lines in (1500, 6000):
+        text = "".join(line.format(i % 250, i % 99) for i in range(lines))
+        start = time.process_time()
+        assert sum(s.base for s in personal_data.all_spans(text, weights)) == 2 * lines
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 8 * seconds[0]
+
+
+def segmentations(spans, at, count):
+    """All ways to choose spans that don't overlap, as lists of their indexes."""
+    if at >= count:
+        yield []
+        return
+    yield from segmentations(spans, at + 1, count)
+    for i, (first, end) in enumerate(spans):
+        if first == at:
+            yield from ([i, *rest] for rest in segmentations(spans, end, count))
+
+
+def test_decoding_and_marginals_equal_an_enumeration():
+    weights = np.random.default_rng(2).normal(0, 1, (personal_data.FEATURES, len(personal_data.KINDS)))
+    for text in ("12 a 3", "x@1.b 7", "+4 5-6", "a b", "1 2 3 4 5"):
+        found = personal_data.candidates(text)
+        if not found.spans:
+            assert personal_data.decode(text, weights) == []
+            continue
+        scores = weights[found.features].sum(axis=1)
+        marginals, total, best = np.zeros_like(scores), 0.0, (-1.0, [])
+        for chosen in segmentations(found.spans, 0, len(found.tokens)):
+            for kinds in itertools.product(range(len(personal_data.KINDS)), repeat=len(chosen)):
+                score = sum(scores[i, k] for i, k in zip(chosen, kinds))
+                total += np.exp(score)
+                for i, k in zip(chosen, kinds):
+                    marginals[i, k] += np.exp(score)
+                best = max(best, (score, list(zip(chosen, kinds))))
+        assert np.allclose(personal_data._marginals(found, scores), marginals / total)
+        assert personal_data.decode(text, weights) == [
+            Span(personal_data.KINDS[k], found.tokens[found.spans[i][0]][0], found.tokens[found.spans[i][1] - 1][1], False)
+            for i, k in best[1]]
+
+
 def test_rare_kinds_are_in_the_sample(spark):
     """The credentials and the card are made up."""
     rare = [f'password = "{i:032x}"' for i in range(9)] + ["card 4111 1111 1111 1111"]
