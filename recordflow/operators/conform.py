@@ -79,13 +79,12 @@ def number_exports(applicants: DataFrame, workers: DataFrame, contacts: DataFram
     return dense_index(narrow, ["row_pos"], "idx", group="set")
 
 
-def _attach_ids(cleaned: DataFrame, ids: DataFrame, set_id: int, prefix: str) -> DataFrame:
-    """Join a cleaned export to its positions (on the unique row_pos) and
-    store the result, so the cleaning runs once for every later step."""
-    own = ids.where(F.col("set") == set_id).select("row_pos", "idx")
-    return materialize(
-        cleaned.join(own, "row_pos").withColumn("row_id", _row_id(prefix)).drop("idx"),
-        "prepared")
+def _numbered(raw: DataFrame, ids: DataFrame, set_id: int, prefix: str) -> DataFrame:
+    """A raw export with the ``row_id`` of each row. The join comes before any
+    cleaning, so only raw columns are shuffled, and the shuffle deals an export in
+    one file over all tasks."""
+    own = ids.where(F.col("set") == set_id).select("row_pos", _row_id(prefix).alias("row_id"))
+    return raw.join(own.hint("shuffle_hash"), "row_pos")
 
 
 def is_contact_header(df: DataFrame) -> Column:
@@ -111,8 +110,8 @@ def prepare_applicants(raw: DataFrame, ids: DataFrame,
     """Every applicant row with row id and cleaned fields, stored once in
     the checkpoint folder; audits and conforming read the stored copy."""
     salary = C.unify_salary(F.col("current_ctc"))
-    cleaned = raw.select(
-        "row_pos", *APPLICANT_COLUMNS,
+    cleaned = _numbered(raw, ids, APPLICANT_SET, labels.applicant_prefix).select(
+        "row_id", "row_pos", *APPLICANT_COLUMNS,
         C.clean_name(F.col("full_name")).alias("clean_name"),
         C.clean_email(F.col("email")).alias("clean_email"),
         C.clean_phone(F.col("phone")).alias("clean_phone"),
@@ -122,7 +121,7 @@ def prepare_applicants(raw: DataFrame, ids: DataFrame,
         C.clean_dates(F.col("applied_date")).alias("clean_date"),
         C.clean_skills(F.col("skills")).alias("clean_skills"),
     )
-    return _attach_ids(cleaned, ids, APPLICANT_SET, labels.applicant_prefix)
+    return materialize(cleaned, "prepared")
 
 
 def duplicate_groups(applicants: DataFrame, collapse_keyless: bool = False) -> DataFrame:
@@ -177,8 +176,8 @@ def prepare_workers(raw: DataFrame, ids: DataFrame,
         blank = blank & F.col(col).isNull()
     shifted = ~blank & F.col("email_id").isNotNull() & ~F.col("email_id").rlike(EMAIL_SHAPE)
     rate = C.unify_rate(F.col("rate"))
-    cleaned = raw.select(
-        "row_pos", *WORKER_COLUMNS,
+    cleaned = _numbered(raw, ids, WORKER_SET, labels.worker_prefix).select(
+        "row_id", "row_pos", *WORKER_COLUMNS,
         blank.alias("is_blank"),
         shifted.alias("is_shifted"),
         C.clean_name(F.col("worker_name")).alias("clean_name"),
@@ -188,7 +187,7 @@ def prepare_workers(raw: DataFrame, ids: DataFrame,
         C.clean_status(F.col("status")).alias("clean_status"),
         C.clean_skills(F.col("skill_tags")).alias("clean_skills"),
     )
-    return _attach_ids(cleaned, ids, WORKER_SET, labels.worker_prefix)
+    return materialize(cleaned, "prepared")
 
 
 def drop_blank_rows(prepared_workers: DataFrame) -> DataFrame:
@@ -230,15 +229,15 @@ def prepare_contacts(raw: DataFrame, ids: DataFrame,
     """Contact rows other than repeated headers, numbered after the headers
     are removed, with cleaned fields."""
     body = drop_repeated_headers(raw.select("row_pos", *CONTACT_COLUMNS))
-    cleaned = body.select(
-        "row_pos", *CONTACT_COLUMNS,
+    cleaned = _numbered(body, ids, CONTACT_SET, labels.contact_prefix).select(
+        "row_id", "row_pos", *CONTACT_COLUMNS,
         C.clean_name(F.col("name")).alias("clean_name"),
         C.clean_phone(F.col("phone_number")).alias("clean_phone"),
         C.clean_city(F.col("city")).alias("clean_city"),
         C.clean_boolean(F.col("verified")).alias("clean_verified"),
         C.plain_whole_number(F.col("projects_completed")).alias("clean_projects"),
     )
-    return _attach_ids(cleaned, ids, CONTACT_SET, labels.contact_prefix)
+    return materialize(cleaned, "prepared")
 
 
 def conform_contacts(prepared: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ Scale notes:
   to the shared checkpoint folder, so lineage stays short and a lost
   executor costs at most one step.
 - A hot key (a placeholder phone on a third of all rows) becomes one node of
-  huge degree. Minimums are partial aggregates, stored before they are
-  joined back: adaptive execution splits a skewed join only where both sides
-  come straight from a shuffle, which an aggregate on the join key does not.
+  huge degree. Minimums are partial aggregates. Beyond :data:`HUB_EDGES` edges
+  they are stored before they are joined back: adaptive execution splits a skewed
+  join only where both sides come straight from a shuffle, which an aggregate on
+  the join key does not.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from recordflow.sources.scratch import materialize
 # Upper bits of ``ord`` hold the source rank, the lower 58 bits the row_pos.
 ORD_SHIFT = 58
 MAX_ROUNDS = 200
+HUB_EDGES = 1_000_000
 KEY_TYPES = ("phone", "email")
 
 
@@ -97,34 +99,36 @@ def match_edges(nodes: DataFrame, cap: int | None = None) -> DataFrame:
             .select("row_id", "ord", "first_row_id", "first_ord", "key_type"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: bool) -> DataFrame:
     """Link every neighbour v > u of each node u to the smallest node of
     u's neighbourhood."""
     both = (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
             .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))))
-    low = materialize(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "large_star")
+    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    low = materialize(low, "large_star") if hubs else low
     return (both.where(F.col("v") > F.col("u")).join(low, "u")
             .select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: bool) -> DataFrame:
     """Point each node's larger neighbours, and the node itself, at the
     smallest of them."""
-    low = materialize(edges.groupBy("src").agg(F.min("dst").alias("m")), "small_star")
+    low = edges.groupBy("src").agg(F.min("dst").alias("m"))
+    low = materialize(low, "small_star") if hubs else low
     moved = (edges.join(low, "src").where(F.col("dst") != F.col("m"))
              .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
     return moved.unionByName(low.select("src", F.col("m").alias("dst"))).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one outgoing edge and no node with
-    an outgoing edge is itself pointed at: every edge ends at a root."""
-    roles = (edges.select(F.col("src").alias("x"), F.lit(1).alias("out"), F.lit(0).alias("inn"))
-             .unionByName(edges.select(F.col("dst").alias("x"), F.lit(0).alias("out"),
-                                       F.lit(1).alias("inn"))))
-    bad = (roles.groupBy("x").agg(F.sum("out").alias("out"), F.max("inn").alias("inn"))
-           .where((F.col("out") > 1) | ((F.col("out") >= 1) & (F.col("inn") == 1))))
-    return bad.limit(1).count() == 0
+def _shape(edges: DataFrame) -> tuple[bool, int]:
+    """Whether the edges form a star forest, in which every node has at most one
+    outgoing edge and none that is pointed at has any, so that every edge ends at a
+    root; and the most edges of any node."""
+    roles = (edges.select(F.col("src").alias("x"), F.lit(1).alias("out"))
+             .unionByName(edges.select(F.col("dst").alias("x"), F.lit(0).alias("out"))))
+    row = (roles.groupBy("x").agg(F.sum("out").alias("out"), F.count(F.lit(1)).alias("all"))
+           .agg(F.count_if((F.col("out") > 0) & (F.col("all") > 1)).alias("bad"), F.max("all").alias("most")).first())
+    return row["bad"] == 0, row["most"] or 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
@@ -142,15 +146,17 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct(), "components")
     for rounds in range(max_rounds + 1):
-        if _is_star_forest(current):
+        stars, most = _shape(current)
+        if stars:
             if stats is not None:
                 stats["rounds"] = rounds
             roots = current.select(F.col("dst").alias("node")).distinct()
             return (current.select(F.col("src").alias("node"), F.col("dst").alias("root"))
                     .unionByName(roots.select("node", F.col("node").alias("root"))))
         if rounds < max_rounds:
+            hubs = most > HUB_EDGES
             current = materialize(
-                _small_star(materialize(_large_star(current), "components")), "components")
+                _small_star(materialize(_large_star(current, hubs), "components"), hubs), "components")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 

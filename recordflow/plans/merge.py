@@ -16,7 +16,7 @@ checkpoint, so the stages after them read short lineages.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,15 +151,14 @@ class MergeJob:
 
     @cached_property
     def assigned(self) -> DataFrame:
-        """Every node with ``root, cluster, person_id``."""
-        return R.attach_person_ids(self.resolved, self.clusters)
+        """Every node with ``root, cluster, person_id``, stored once: the source
+        tables and master records all read it."""
+        return materialize(R.attach_person_ids(self.resolved, self.clusters), "assigned")
 
     # -- stage 4: master records and issues ------------------------------
     @cached_property
     def master(self) -> DataFrame:
-        members = self.nodes.join(self.resolved.select("ord", "root"), "ord")
-        per_cluster = M.master_records(members, group="root")
-        return per_cluster.join(self.clusters.select("root", "person_id"), "root").drop("root")
+        return M.master_records(self.nodes.join(self.assigned.select("ord", "person_id"), "ord"))
 
     @cached_property
     def persons(self) -> DataFrame:
@@ -218,24 +217,8 @@ class MergeJob:
         return A.union_issues(*self.issue_frames.values())
 
     def summary(self) -> DataFrame:
-        """One row of headline counts, from one aggregation over a union of
-        tagged rows: no join, and each task counts its share before the
-        single-row merge."""
-        kind = "__kind"
-        tagged = [self.applicants.select(F.lit("applicants").alias(kind), F.lit(False).alias("m")),
-                  self.workers.select(F.lit("workers").alias(kind), F.lit(False).alias("m")),
-                  self.contacts.select(F.lit("contacts").alias(kind), F.lit(False).alias("m")),
-                  self.persons.select(F.lit("persons").alias(kind),
-                                      (F.col("source_count") >= 2).alias("m")),
-                  self.issues.select(F.lit("issues").alias(kind), F.lit(False).alias("m"))]
-        rows = tagged[0]
-        for t in tagged[1:]:
-            rows = rows.unionByName(t)
-        counts = [F.count_if(F.col(kind) == k).cast("long").alias(k)
-                  for k in ("applicants", "workers", "contacts", "persons")]
-        return rows.agg(*counts,
-                        F.count_if(F.col("m")).cast("long").alias("multi_source_persons"),
-                        F.count_if(F.col(kind) == "issues").cast("long").alias("issues"))
+        """One row of headline counts."""
+        return headline_counts(self.applicants, self.workers, self.contacts, self.persons, self.issues)
 
     def row_fates(self) -> DataFrame:
         """Fate of every raw row: kept, header, blank, shifted or duplicate."""
@@ -257,6 +240,21 @@ class MergeJob:
         return app.unionByName(wrk).unionByName(con).unionByName(hdr)
 
 
+def headline_counts(applicants: DataFrame, workers: DataFrame, contacts: DataFrame,
+                    persons: DataFrame, issues: DataFrame) -> DataFrame:
+    """One row of counts, from one aggregation over a union of tagged rows: no
+    join, and each task counts its share before the single-row merge."""
+    tables = {"applicants": applicants, "workers": workers, "contacts": contacts, "persons": persons,
+              "issues": issues}
+    rows = reduce(DataFrame.unionByName, (
+        df.select(F.lit(kind).alias("kind"),
+                  (F.col("source_count") >= 2 if kind == "persons" else F.lit(False)).alias("several"))
+        for kind, df in tables.items()))
+    counts = {kind: F.count_if(F.col("kind") == kind).cast("long").alias(kind) for kind in tables}
+    last = counts.pop("issues")
+    return rows.agg(*counts.values(), F.count_if("several").cast("long").alias("multi_source_persons"), last)
+
+
 # One job per session and state of the exports: the stored stages are reused by
 # every result that is asked for until a file changes.
 _JOBS: dict[tuple[int, str], tuple[tuple, MergeJob]] = {}

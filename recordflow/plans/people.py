@@ -21,7 +21,7 @@ from recordflow.operators import conform as K
 from recordflow.operators import master as M
 from recordflow.operators import resolve as R
 from recordflow.operators import review
-from recordflow.plans.merge import MergeJob, merge_job
+from recordflow.plans.merge import MergeJob, headline_counts, merge_job
 from recordflow.sources import tables as T
 from recordflow.sources.files import NULL_TOKENS, read_csv_export, write_json_records
 from recordflow.sources.snapshot import Snapshot
@@ -307,8 +307,9 @@ def store_merge(job: MergeJob) -> Snapshot:
     the headline counts."""
     snap = Snapshot(job.output_path("merge"))
     snap.write_merge(job)
-    _log_issues(job, job.issues.drop("line"), "merge_issues")
-    log.info("merged into %s: %s", snap.root, job.summary().first().asDict())
+    issues = _log_issues(job, job.issues.drop("line"), "merge_issues")
+    stored = (snap.read(table) for table in ("applicants", "workers", "contacts", "persons"))
+    log.info("merged into %s: %s", snap.root, headline_counts(*stored, issues).first().asDict())
     return snap
 
 
