@@ -95,6 +95,16 @@ def rms(signal: np.ndarray) -> float:
     return float(np.sqrt(np.mean(np.square(signal)))) if len(signal) else 0.0
 
 
+def background_rms(signal: np.ndarray, rate: int, seconds: float = 0.2) -> float:
+    """RMS of the quietest stretch of ``seconds``: the background noise of a recording
+    with a pause of that length. A shorter signal is one stretch."""
+    size = min(max(int(rate * seconds), 1), len(signal))
+    if not size:
+        return 0.0
+    sums = np.concatenate(([0.0], np.cumsum(np.square(signal))))
+    return float(np.sqrt(max((sums[size:] - sums[:-size]).min(), 0.0) / size))
+
+
 def band_limited_rms(signal: np.ndarray, rate: int, target_rate: int) -> float:
     """RMS of ``signal`` after ideal band-limited resampling to
     ``target_rate``.

@@ -126,6 +126,26 @@ def decode_stats(recordings: DataFrame, keep: Sequence[str] = ("submission_key",
                                                         schema)
 
 
+def estimate_noise(recordings: DataFrame, decoders: Mapping[bytes, Decoder] | None = None) -> DataFrame:
+    """``submission_key, noise_db``: the level of each recording's background, on the
+    scale of :func:`loudness`, taken where it is quietest. Null where the file is
+    missing or can't be read."""
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            levels = []
+            for data in batch["content"]:
+                try:
+                    mono, rate, _ = decode_file(bytes(data or b""), decoders or {})
+                    levels.append(AU.background_rms(mono, rate))
+                except AU.DecodeError:
+                    levels.append(None)
+            yield pd.DataFrame({"submission_key": batch["submission_key"], "level": pd.array(levels, "Float64")})
+
+    return (recordings.select("submission_key", "content")
+            .mapInPandas(measure, "submission_key string, level double")
+            .select("submission_key", loudness(F.col("level")).alias("noise_db")))
+
+
 # -- metrics --------------------------------------------------------------
 
 def loudness(rms: Column) -> Column:
