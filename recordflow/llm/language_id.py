@@ -166,7 +166,8 @@ def _judge(records: DataFrame, languages: list[str], counts: np.ndarray, everywh
                                                     names=["language", "probability"]))
         return pa.concat_arrays(parts)
 
-    return judge
+    # Otherwise a filter on the result would run the function a second time.
+    return judge.asNondeterministic()
 
 
 def identify(records: DataFrame, text: Column, declared: Column, host: Column,

@@ -64,6 +64,11 @@ def test_junk_declarations_change_nothing(spark):
     assert len(frame._jdf.queryExecution().optimizedPlan().toString()) < 50_000
 
 
+def test_texts_are_judged_once(odd_documents):
+    kept = identify(odd_documents).where("kept").select("record.text", "language")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_odd_rows(odd_documents, no_documents):
     found = identify(odd_documents)
     assert found.count() == odd_documents.count()
