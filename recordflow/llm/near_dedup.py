@@ -252,7 +252,9 @@ def group_copies(docs: DataFrame, sign: Callable[[Iterator[pa.RecordBatch]], Ite
     classes = materialize(
         signed.where("n_shingles > 0").groupBy("set_id")
         .agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"),
-             *(F.first(c).alias(c) for c in extra)), "classes")
+             *(F.first(c).alias(c) for c in extra))
+        # A class has many keys, so the small table is spread over all tasks.
+        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "set_id"), "classes")
     members = shared_keys(keys(classes))
     compared = materialize(classes.join(members.select("set_id").distinct(), "set_id", "left_semi"),
                            "compared_classes")
