@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ from recordflow.operators import audits as A
 from recordflow.operators import conform as K
 from recordflow.operators import master as M
 from recordflow.operators import resolve as R
-from recordflow.operators import review
+from recordflow.operators import repair, review
 from recordflow.plans.merge import MergeJob, headline_counts, merge_job
 from recordflow.sources import tables as T
 from recordflow.sources.files import NULL_TOKENS, read_csv_export, write_json_records
+from recordflow.sources.scratch import materialize
 from recordflow.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
@@ -328,6 +330,17 @@ def merge_csv_exports(spark: SparkSession, applicants: str, workers: str, contac
     return store_merge(MergeJob(T.PeopleExports(*read))).read("persons")
 
 
+def repair_shifted_rows(exports: T.PeopleExports) -> DataFrame:
+    """Worker rows that were set aside for slipped columns, with their fields moved back
+    where it is clear how far. Those rows take part in the merge, which is stored as
+    :func:`store_merge` does; the unclear ones stay in its quarantine."""
+    job = MergeJob(exports)
+    found = materialize(repair.repair_shifted_rows(job.quarantine, K.kept_workers(job.workers_prepared)),
+                        "repaired_rows")
+    store_merge(MergeJob(replace(exports, workers=repair.give_back(exports.workers, found))))
+    return found.drop("row_pos")
+
+
 def merge_people_capped(spark: SparkSession, base_dir: str, cap: int = KEY_CAP) -> DataFrame:
     """Persons built as :func:`merge_people` builds them, from the capped
     clustering of :func:`resolve_entities_capped`: a placeholder phone or a
