@@ -1,9 +1,11 @@
 """Flags for reviewers, against plain loops over all rows."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
+from recordflow.operators import review
 from recordflow.plans import people
 from recordflow.plans.merge import merge_job
 
@@ -38,3 +40,23 @@ def test_missed_links(spark, scale, data_dir):
     found = people.suggest_missed_links(spark, base).collect()
     assert len(found) == len(want) and {tuple(r) for r in found} == want
     assert want or scale == "odd"
+
+
+def mistakes(text):
+    """All texts that one typing mistake makes of ``text``, over the letters a to c."""
+    cuts = [(text[:i], text[i:]) for i in range(len(text) + 1)]
+    out = {a + b[1:] for a, b in cuts if b} | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}
+    return (out | {a + c + b[k:] for a, b in cuts for c in "abc" for k in (0, 1)}) - {text}
+
+
+def test_mistyped_keys(spark):
+    """Against all pairs of made-up rows."""
+    rng = random.Random(5)
+    key = lambda: rng.choice([None, "", *("".join(rng.choices("abc", k=rng.randint(1, 5))) for _ in range(8))])
+    rows = [(f"P{rng.randint(9990, 10009)}", rng.choice(["Ann", "Bo", None]), key(), key()) for _ in range(150)]
+    want = {(a[0], b[0], kind, a[i], b[i]) for a in rows for b in rows for i, kind in ((2, "phone"), (3, "email"))
+            if a[1] is not None and a[1] == b[1] and int(a[0][1:]) < int(b[0][1:])
+            and a[i] is not None and b[i] is not None and b[i] in mistakes(a[i])}
+    found = review.find_mistyped_keys(spark.createDataFrame(
+        rows, "person_id string, name string, phone string, email string")).collect()
+    assert len(found) == len(want) > 100 and {tuple(r) for r in found} == want
