@@ -21,7 +21,7 @@ from recordflow.operators import audits as A
 from recordflow.operators import conform as K
 from recordflow.operators import master as M
 from recordflow.operators import resolve as R
-from recordflow.operators import repair, review
+from recordflow.operators import bridges, repair, review, stand_ins
 from recordflow.plans.merge import MergeJob, headline_counts, merge_job
 from recordflow.sources import tables as T
 from recordflow.sources.files import NULL_TOKENS, read_csv_export, write_json_records
@@ -349,6 +349,23 @@ def merge_people_capped(spark: SparkSession, base_dir: str, cap: int = KEY_CAP)
     return _job(spark, base_dir).capped_persons(cap)
 
 
+def find_stand_ins(spark: SparkSession, base_dir: str, k: int = 5, cap: int = KEY_CAP) -> DataFrame:
+    """For every person with a paused worker row, the ``k`` people in the same city who
+    share most skills and aren't paused or inactive themselves. Persons are those of
+    :func:`merge_people_capped`."""
+    job = _job(spark, base_dir)
+    resolved = job.capped_resolution(cap)
+    status = (job.workers.select("row_id", "status").join(resolved, "row_id").groupBy("root")
+              .agg(F.bool_or(F.col("status") == "paused").alias("paused"),
+                   F.bool_or(F.col("status").isin("paused", "inactive")).alias("away"))
+              .join(R.number_persons(resolved), "root").select("person_id", "paused", "away"))
+    flag = lambda name: F.coalesce(name, F.lit(False))
+    return stand_ins.find_stand_ins(
+        job.capped_persons(cap).join(status, "person_id", "left")
+        .select("person_id", "city", F.split("skills", ", ").alias("skills"),
+                flag("paused").alias("needs_stand_in"), (~flag("away")).alias("available")), k)
+
+
 def person_phones(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct clean phone of each person, with the number of the
     person's surviving rows that carry it and whether it is the phone of the
@@ -375,6 +392,13 @@ def flag_wrong_merges(spark: SparkSession, base_dir: str) -> DataFrame:
     return review.flag_wrong_merges(job.nodes.join(job.assigned.select("ord", "person_id"), "ord"))
 
 
+def find_bridge_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Single rows, phones and emails that alone hold a person together, and how many
+    rows would be cut off without them."""
+    job = _job(spark, base_dir)
+    return bridges.find_bridge_rows(job.nodes.join(job.assigned.select("ord", "person_id"), "ord"))
+
+
 def suggest_missed_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Worker and contact persons that are probably one human."""
     return review.suggest_missed_links(_job(spark, base_dir).persons)
