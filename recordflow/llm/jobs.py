@@ -69,6 +69,12 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.fingerprint_edits(read(spark, folder, "documents"))
 
 
+def group_fingerprinted_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, found by joining bands of the
+    fingerprints and confirmed on the full texts."""
+    return fingerprints.near_copies(read(spark, folder, "documents"))
+
+
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Base measures and the quality verdict of every document. Documents that
     are labelled good are the trusted ones."""
