@@ -30,3 +30,17 @@ def test_odd_rows(spark, odd_documents, no_documents):
         assert scores.count() == odd_documents.count()
         assert scores.where("score is null or not score between 0 and 1 or flagged is null").isEmpty()
     assert toxicity.score_toxicity(no_documents, some.limit(0)).isEmpty()
+
+
+def test_every_labelled_text_is_learnt_from(spark):
+    """Texts of several blocks, of which one in a hundred has an invented insult."""
+    rng = random.Random(3)
+    count = toxicity.BLOCK_TEXTS + 500
+    rows = [(i, sentence(rng, 12) + (" snorker" if i % 100 == 0 else ""), "en", None, None) for i in range(count)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    labels = docs.select("doc_id", F.col("text").endswith("snorker").cast("int").alias("toxic"))
+    assert toxicity.labelled_texts(docs, labels).count() == count
+    scores = toxicity.score_toxicity(docs, labels).join(labels, "doc_id")
+    least, most = (scores.where(f"toxic = {t}").agg(f("score")).first()[0] for t, f in ((1, F.min), (0, F.max)))
+    assert least > most
+    assert scores.where("flagged != (toxic = 1)").isEmpty()
