@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.functions import clean as C
+from recordflow.functions.text import strip
 
 
 def run(spark, fn, values, kind="string"):
@@ -120,3 +121,11 @@ def test_title_equals_title_casing_each_letter_run(spark):
     rows = df.select(TX.title(F.col("v")).alias("a"),
                      TX._title_by_runs(F.col("v")).alias("b")).collect()
     assert [r["a"] for r in rows] == [r["b"] for r in rows]
+
+
+def test_strip_removes_all_kinds_of_whitespace(spark):
+    """At both ends, what Python's ``str.strip`` removes; inside a text it stays."""
+    signs = [chr(i) for i in range(0x10000) if not 0xD800 <= i < 0xE000]
+    rows = spark.createDataFrame([(f"{s}{s}a{s}b{s}",) for s in signs], "text string")
+    found = rows.select("text", strip(F.col("text")).alias("bare")).collect()
+    assert [r["text"] for r in found if r["bare"] != r["text"].strip()] == []
