@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 from corpora import DOCUMENTS, sentence
 from pyspark.sql import functions as F
 
@@ -44,3 +46,19 @@ def test_every_labelled_text_is_learnt_from(spark):
     least, most = (scores.where(f"toxic = {t}").agg(f("score")).first()[0] for t, f in ((1, F.min), (0, F.max)))
     assert least > most
     assert scores.where("flagged != (toxic = 1)").isEmpty()
+
+
+def test_a_block_is_one_short_run_of_bytes(spark):
+    """Two bytes a word, in the order of the documents, however the rows arrive."""
+    rows = [(i, "en" if i % 2 else None, "rain " * i + "snorker", i % 2) for i in (4, 0, 3, 1, 2)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, lang string, text string, toxic int")
+    vocabulary = toxicity.Vocabulary(toxicity.word_forms(toxicity.shingles.words(pa.array(["rain snorker"])))[0])
+    block = toxicity._blocks(texts, vocabulary, 1).first()
+    assert (block["size"], block["toxic"]) == ([1, 2, 3, 4, 5], [0, 1, 0, 1, 0])
+    assert block["lang"] == [None, "en", None, "en", None]
+    assert np.frombuffer(block["words"], np.uint16).tolist() == [w for n in range(5) for w in [1] * n + [2]]
+
+
+def test_runs_of_texts_are_short_and_whole():
+    bounds = np.array([0, 3, 3, 9, 30, 31])
+    assert [run.tolist() for run in toxicity._runs(bounds, 9)] == [[0, 3, 3, 9], [9, 30], [30, 31]]
