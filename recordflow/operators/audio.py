@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,13 +82,14 @@ def decode_file(data: bytes, decoders: Mapping[bytes, Decoder]) -> tuple[np.ndar
 
 
 def _decode_batches(keep: Sequence[str], resample_to: int | None, decoders: Mapping[bytes, Decoder]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Files stay in their Arrow batch and are copied out of it one at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = {k: [] for k in ("n_frames", "native_rate", "channels", "rms",
                                    "rms_resampled", "error")}
-            for data in batch["content"]:
+            for data in batch.column("content"):
                 try:
-                    mono, rate, channels = decode_file(bytes(data), decoders)
+                    mono, rate, channels = decode_file(data.as_py(), decoders)
                     out["n_frames"].append(len(mono))
                     out["native_rate"].append(rate)
                     out["channels"].append(channels)
@@ -100,14 +101,11 @@ def _decode_batches(keep: Sequence[str], resample_to: int | None, decoders: Mapp
                     for k in ("n_frames", "native_rate", "channels", "rms", "rms_resampled"):
                         out[k].append(None)
                     out["error"].append(exc.reason)
-            frame = batch[list(keep)].copy()
-            frame["n_frames"] = pd.array(out["n_frames"], dtype="Int64")
-            frame["native_rate"] = pd.array(out["native_rate"], dtype="Int32")
-            frame["channels"] = pd.array(out["channels"], dtype="Int32")
-            frame["rms"] = pd.array(out["rms"], dtype="Float64")
-            frame["rms_resampled"] = pd.array(out["rms_resampled"], dtype="Float64")
-            frame["error"] = out["error"]
-            yield frame
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.float64(), pa.float64(), pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in keep),
+                 *(pa.array(values, kind, from_pandas=True) for values, kind in zip(out.values(), kinds))],
+                names=[*keep, *out])
     return run
 
 
@@ -122,7 +120,7 @@ def decode_stats(recordings: DataFrame, keep: Sequence[str] = ("submission_key",
     ``b"\\x1a\\x45\\xdf\\xa3"`` for WebM."""
     rows = recordings.where(F.col("content").isNotNull())
     schema = T.StructType([f for f in rows.select(*keep).schema.fields] + STATS_FIELDS)
-    return rows.select(*keep, "content").mapInPandas(_decode_batches(keep, resample_to, decoders or {}),
+    return rows.select(*keep, "content").mapInArrow(_decode_batches(keep, resample_to, decoders or {}),
                                                         schema)
 
 
@@ -130,19 +128,20 @@ def estimate_noise(recordings: DataFrame, decoders: Mapping[bytes, Decoder] | No
     """``submission_key, noise_db``: the level of each recording's background, on the
     scale of :func:`loudness`, taken where it is quietest. Null where the file is
     missing or can't be read."""
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             levels = []
-            for data in batch["content"]:
+            for data in batch.column("content"):
                 try:
-                    mono, rate, _ = decode_file(bytes(data or b""), decoders or {})
+                    mono, rate, _ = decode_file(data.as_py() or b"", decoders or {})
                     levels.append(AU.background_rms(mono, rate))
                 except AU.DecodeError:
                     levels.append(None)
-            yield pd.DataFrame({"submission_key": batch["submission_key"], "level": pd.array(levels, "Float64")})
+            yield pa.RecordBatch.from_arrays([batch.column("submission_key"), pa.array(levels, pa.float64(), from_pandas=True)],
+                                             names=["submission_key", "level"])
 
     return (recordings.select("submission_key", "content")
-            .mapInPandas(measure, "submission_key string, level double")
+            .mapInArrow(measure, "submission_key string, level double")
             .select("submission_key", loudness(F.col("level")).alias("noise_db")))
 
 
