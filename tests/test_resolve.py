@@ -4,7 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from recordflow.operators import resolve
 from recordflow.operators.resolve import connected_components
+from recordflow.sources.scratch import materialize
 
 
 def union_find(edges, nodes):
@@ -44,3 +46,18 @@ def test_random_graph_with_hub(spark):
     edges += [(1000, rng.randrange(300)) for _ in range(50)]
     edges = [(a, b) for a, b in edges if a != b]
     check(spark, edges)
+
+
+def test_rounds_move_only_links_between_groups(spark, monkeypatch):
+    """Nodes that hang on one other node aren't stored again in every round."""
+    stored = []
+
+    def counted(df, label):
+        out = materialize(df, label)
+        stored.append(out.count())
+        return out
+    monkeypatch.setattr(resolve, "materialize", counted)
+    groups = [(100 * g + i, 100 * g) for g in range(5) for i in range(1, 90)]
+    check(spark, groups + [(100 * g + 1, 100 * g - 99) for g in range(1, 5)])
+    assert stored[0] == 5 * 89 + 4
+    assert max(stored[1:]) < 20
