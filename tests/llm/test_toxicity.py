@@ -62,3 +62,12 @@ def test_a_block_is_one_short_run_of_bytes(spark):
 def test_runs_of_texts_are_short_and_whole():
     bounds = np.array([0, 3, 3, 9, 30, 31])
     assert [run.tolist() for run in toxicity._runs(bounds, 9)] == [[0, 3, 3, 9], [9, 30], [30, 31]]
+
+
+def test_few_texts_without_a_label_are_moved(spark):
+    docs = spark.range(-3000, 3000).selectExpr("id AS doc_id", "'a text' AS text", "'en' AS lang")
+    labels = docs.where("doc_id % 10 = 0").selectExpr("doc_id", "1 AS toxic")
+    kept = {r["doc_id"] for r in toxicity._maybe_in(docs, labels).collect()}
+    wanted = set(range(-3000, 3000, 10))
+    assert wanted <= kept and len(kept) < len(wanted) + 10
+    assert {r["doc_id"] for r in toxicity.labelled_texts(docs, labels).collect()} == wanted
