@@ -5,6 +5,7 @@ import json
 from pyspark.sql import types as T
 
 from recordflow.session import scratch_path
+from recordflow.sources.scratch import materialize
 from recordflow.sources import files
 
 
@@ -54,3 +55,8 @@ def test_malformed_csv_lines_are_reported(spark, tmp_path):
     rows = files.read_csv(spark, str(tmp_path / "rows.csv"), ["a", "b"], report_malformed=True)
     assert files.write_malformed(rows, str(tmp_path / "bad")).rows == 1
     assert spark.read.json(str(tmp_path / "bad")).first()["line"] == "3,4,5"
+
+
+def test_intermediate_tables_are_stored_small(spark):
+    stored = materialize(spark.range(10), "small")
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
