@@ -60,3 +60,7 @@ def test_mistyped_keys(spark):
     found = review.find_mistyped_keys(spark.createDataFrame(
         rows, "person_id string, name string, phone string, email string")).collect()
     assert len(found) == len(want) > 100 and {tuple(r) for r in found} == want
+    # The texts that stand for each key are shuffled before as numbers, not with the result.
+    stored = review.find_mistyped_keys(spark.createDataFrame(
+        rows, "person_id string, name string, phone string, email string")).inputFiles()
+    assert any("/recordflow/near_keys/" in name for name in stored)
