@@ -47,7 +47,9 @@ def learn_categories(labelled: DataFrame, texts: DataFrame,
 
 def complete_categories(persons: DataFrame) -> DataFrame:
     """``person_id, skill_category, predicted`` for all ``persons`` (``person_id, skills,
-    skill_category``): the given category, or the learnt one where it is null."""
+    skill_category``): the given category, or the learnt one where it is null. ``persons``
+    are stored first, as they are read several times."""
+    persons = materialize(persons.select("person_id", "skills", "skill_category"), "persons")
     open_texts = persons.where("skill_category is null")
     learnt = materialize(learn_categories(persons.where("skill_category is not null"), open_texts),
                          "learnt_categories")

@@ -18,3 +18,10 @@ def test_learns_from_labelled_people(spark):
 def test_nobody_labelled(spark):
     frame = spark.createDataFrame([("a", "sql", None)], "person_id string, skills string, skill_category string")
     assert [tuple(r) for r in learning.complete_categories(frame).collect()] == [("a", "automation-heavy", True)]
+
+
+def test_persons_are_read_once(spark):
+    frame = spark.createDataFrame([("a", "sql", None), ("b", "sql", "data")],
+                                  "person_id string, skills string, skill_category string")
+    assert not frame.inputFiles()
+    assert any("/recordflow/persons/" in name for name in learning.complete_categories(frame).inputFiles())
