@@ -2,6 +2,7 @@
 
 import json
 
+from recordflow.session import scratch_path
 from recordflow.operators import tagging as G
 
 
@@ -103,3 +104,14 @@ def test_failed_calls_are_tried_again(spark):
 
     requests = spark.createDataFrame([("a",), ("b",)], "request string")
     assert [r["error"] for r in G.call_model(requests, fails_once).collect()] == [None, None]
+
+
+def test_tags_are_applied_in_one_pass_over_persons(spark):
+    path = scratch_path(spark, "few_persons")
+    spark.createDataFrame([("P1", "a"), ("P2", "b")], "person_id string, name string").write.parquet(path)
+    tags = spark.createDataFrame([(1, "P1", "data"), (2, "P9", "data")],
+                                 "rec_pos long, person_id string, skill_category string")
+    tagged = G.apply_tags(spark.read.parquet(path), tags)
+    assert {tuple(r) for r in tagged.collect()} == {("P1", "a", "data"), ("P2", "b", None)}
+    plan = tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
