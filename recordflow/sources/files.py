@@ -8,10 +8,12 @@ one task.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,16 +84,87 @@ def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str],
     them; ``row_pos`` ascends with the records. A field equal to one of
     ``null_tokens`` is null.
 
-    Fields may hold line breaks, for which one task reads the file. Without
-    ``multi_line`` they may not, and a large file is split over tasks. The
-    result is stored, so positions stay the same however often it is read."""
-    rows = read_csv(spark, path, list(columns), multi_line=multi_line)
-    # A record takes at least a byte, so the start of a split and the records
-    # before one in its task give a position below the next split's start.
-    before = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    A large file is split over tasks. With ``multi_line``, quoted fields may hold line
+    breaks; lines end with a line feed, with or without a carriage return. The result
+    is stored, so positions stay the same however often it is read."""
+    if multi_line:
+        schema = ", ".join(f"`{c}` string" for c in columns)
+        fields = F.from_csv("record", schema, CSV_OPTIONS | {"header": "false", "multiLine": "true"})
+        rows = _csv_records(spark, path).select("row_pos", fields.alias("fields")).select("row_pos", "fields.*")
+    else:
+        rows = read_csv(spark, path, list(columns), multi_line=False).select(_position().alias("row_pos"), *columns)
     return materialize(rows.select(
-        (F.col("_metadata.file_block_start") + before).alias("row_pos"),
-        *(F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in columns)), "csv_export")
+        "row_pos", *(F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in columns)), "csv_export")
+
+
+def _position() -> Column:
+    """Ascending position of a row in its text file. A row takes at least a byte, so the
+    start of a split and the rows before one in its task give a position below the next
+    split's start."""
+    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+
+
+# A line that starts outside quotes and ends inside a quoted field.
+_LEFT_OPEN = re.compile(r'(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+|),)*+"[^"]*+(?:""[^"]*+)*+')
+
+
+def _ends_quoted(line: str, quoted: bool) -> bool:
+    """Whether a quoted field is open after ``line``, given whether one was before."""
+    if '"' not in line:
+        return quoted
+    return _LEFT_OPEN.fullmatch('"' + line if quoted else line) is not None
+
+
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``row_pos, record``: the text of every record of one CSV file but the header.
+
+    The file is split at line breaks, of which some are inside quoted fields. One pass
+    finds for each split how it ends if it starts outside or inside a field; these few
+    figures say where each split really starts. Only records that are spread over several
+    lines are put together by a shuffle."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_block_start").alias("split"), _position().alias("at"), "value")
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends: dict[int, list[list]] = {}
+        for batch in batches:
+            for split, at, line in zip(*(column.to_pylist() for column in batch.columns)):
+                # For a start outside and inside quotes: is a field open, and since which record?
+                for end in ends.setdefault(split, [[False, None], [True, None]]):
+                    if not end[0]:
+                        end[1] = at
+                    end[0] = _ends_quoted(line, end[0])
+        yield pa.RecordBatch.from_pylist(
+            [{"split": split, "open0": a[0], "at0": a[1], "open1": b[0], "at1": b[1]} for split, (a, b) in ends.items()],
+            schema=pa.schema({"split": pa.int64(), "open0": pa.bool_(), "at0": pa.int64(), "open1": pa.bool_(), "at1": pa.int64()}))
+
+    starts, quoted, record = {}, False, 0
+    for end in sorted(lines.mapInArrow(follow, "split long, open0 boolean, at0 long, open1 boolean, at1 long").collect()):
+        starts[end["split"]] = quoted, record
+        last = end["at1"] if quoted else end["at0"]
+        quoted, record = end["open1"] if quoted else end["open0"], record if last is None else last
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now: dict[int, tuple[bool, int]] = {}
+        for batch in batches:
+            records, whole = [], []
+            for split, at, line in zip(*(column.to_pylist() for column in batch.columns)):
+                quoted, record = now.get(split) or starts[split]
+                record = record if quoted else at
+                after = _ends_quoted(line, quoted)
+                records.append(record)
+                whole.append(not quoted and not after)
+                now[split] = after, record
+            yield pa.RecordBatch.from_arrays([pa.array(records, pa.int64()), batch.column(1), pa.array(whole, pa.bool_()),
+                                              batch.column(2)], names=["row_pos", "at", "whole", "value"])
+
+    placed = materialize(lines.mapInArrow(assign, "row_pos long, at long, whole boolean, value string"), "csv_lines")
+    spread = (placed.where("not whole").groupBy("row_pos")
+              .agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("lines"))
+              .select("row_pos", F.array_join("lines.value", "\n").alias("record")))
+    records = placed.where("whole").select("row_pos", F.col("value").alias("record")).unionByName(spread)
+    return (records.withColumn("record", F.regexp_replace("record", "\r\\z", ""))
+            .where("row_pos > 0 and record != ''"))
 
 
 def write_json_records(df: DataFrame, path: str) -> DataFrame:

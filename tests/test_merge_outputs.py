@@ -74,6 +74,23 @@ def test_csv_rows_keep_their_order_when_the_file_is_split(spark, tmp_path):
     assert [r["n"] for r in rows.orderBy("row_pos").collect()] == [str(i) for i in range(5000)]
 
 
+def test_csv_fields_with_line_breaks_are_read_by_several_tasks(spark, tmp_path):
+    # Made-up texts with quotes, commas and line breaks, some longer than a split.
+    texts = ["plain", 'two\nlines, "quoted"', '"\n"', "", "\n\n,", "long\n" * 900, 'ends with "', "é\r\nx", " edge "]
+    rows = [(str(i), texts[i * 7 % len(texts)], '5" pipe' if i % 3 else "x") for i in range(900)]
+    quote = lambda text: '"' + text.replace('"', '""') + '"' if set(text) & set('",\n\r') else text
+    (tmp_path / "rows.csv").write_bytes(
+        ('n,"te\nxt",size\n' + "".join(f"{n},{quote(text)},{size}\n" for n, text, size in rows)).encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        found = files.read_csv_export(spark, f"{tmp_path}/rows.csv", ["n", "text", "size"])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [tuple(r)[1:] for r in found.orderBy("row_pos").collect()] == [(n, text or None, size) for n, text, size in rows]
+    assert len(found.inputFiles()) > 1
+
+
 def test_imports_keep_categories_of_other_persons(spark):
     snap = Snapshot(scratch_path(spark, "tags"))
     snap.replace({"persons": spark.createDataFrame([("P1", "a"), ("P2", "b"), ("P3", "c")], "person_id string, name string"),
