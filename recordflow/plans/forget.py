@@ -41,8 +41,9 @@ def store_all(job: MergeJob, recordings: DataFrame) -> Snapshot:
 def _named_rows(job: MergeJob, requests: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
     """Rows to erase (``ord, row_id``), and refused requests (``key_type, key, n_rows``)."""
     keys = R.node_keys(job.nodes)
-    asked = materialize(R.key_stats(keys).join(requests.select(*_KEY).distinct(), _KEY)
-                        .select(*_KEY, "n_rows"), "requested_keys")
+    wanted = materialize(requests.select(*_KEY).distinct(), "requests")
+    asked = materialize(keys.join(wanted, _KEY, "left_semi").groupBy(*_KEY)
+                        .agg(F.count(F.lit(1)).alias("n_rows")), "requested_keys")
     resolved = job.capped_resolution(cap)
     clusters = (keys.join(asked.where(F.col("n_rows") <= cap), _KEY, "left_semi").select("ord")
                 .join(resolved, "ord").select("root").distinct())

@@ -7,6 +7,7 @@ import statistics
 
 from recordflow.operators import audio
 from recordflow.plans import people, tagging
+from recordflow.plans.merge import merge_job
 from recordflow.session import checkpoint_dir, scratch_path
 from recordflow.sources import files
 from recordflow.sources.snapshot import Snapshot
@@ -91,6 +92,11 @@ def test_csv_fields_with_line_breaks_are_read_by_several_tasks(spark, tmp_path):
     assert len(found.inputFiles()) > 1
 
 
+def test_findings_are_stored_once(spark, data_dir):
+    issues = merge_job(spark, data_dir("odd")).issues
+    assert issues.inputFiles() and all("/recordflow/issues/" in name for name in issues.inputFiles())
+
+
 def test_imports_keep_categories_of_other_persons(spark):
     snap = Snapshot(scratch_path(spark, "tags"))
     snap.replace({"persons": spark.createDataFrame([("P1", "a"), ("P2", "b"), ("P3", "c")], "person_id string, name string"),
